@@ -50,3 +50,39 @@ def duplicate_text_counts(df: DataFrame, keys: Sequence[str], text: str,
                  F.count("_t").cast("bigint").alias(f"{prefix}distinct_texts"))
             .withColumn(f"{prefix}duplicates",
                         F.col(f"{prefix}comments") - F.col(f"{prefix}distinct_texts")))
+
+
+def refresh_aggregate(stored: DataFrame, delta: DataFrame, keys: Sequence[str],
+                      value: str, sum_col: str, count_col: str,
+                      nonnull_col: str = "value_rows") -> DataFrame:
+    """Refresh a stored sum and row count per key from signed row deltas.
+
+    ``stored`` has ``keys``, ``sum_col``, ``count_col`` and ``nonnull_col``
+    (rows with a non-NULL value); ``delta`` has ``keys``, ``value`` and a
+    ``sign`` of +1 (insert) or -1 (delete). Only the delta is aggregated; the
+    stored rows are added to it, so the work follows the change, not the
+    table. Groups left without rows are dropped and a sum over no non-NULL
+    values is NULL.
+    """
+    v = F.col(value)
+    d = (delta.groupBy(*keys)
+         .agg(F.sum(F.col("sign") * v).alias("_s"),
+              F.sum("sign").cast("bigint").alias("_c"),
+              F.sum(F.when(v.isNotNull(), F.col("sign")).otherwise(0)).cast("bigint").alias("_nn")))
+    s = stored.select(*keys, F.col(sum_col).alias("_s"), F.col(count_col).alias("_c"),
+                      F.col(nonnull_col).alias("_nn"))
+    merged = (s.unionByName(d).groupBy(*keys)
+              .agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c"), F.sum("_nn").alias("_nn")))
+    return (merged.where(F.col("_c") > 0)
+            .select(*keys,
+                    F.when(F.col("_nn") > 0, F.coalesce(F.col("_s"), F.lit(0))).alias(sum_col),
+                    F.col("_c").cast("bigint").alias(count_col),
+                    F.col("_nn").cast("bigint").alias(nonnull_col)))
+
+
+def stored_aggregate(rows: DataFrame, keys: Sequence[str], value: str, sum_col: str,
+                     count_col: str, nonnull_col: str = "value_rows") -> DataFrame:
+    """The initial stored aggregate of ``rows``, in ``refresh_aggregate``'s layout."""
+    return rows.groupBy(*keys).agg(F.sum(value).alias(sum_col),
+                                   F.count(F.lit(1)).cast("bigint").alias(count_col),
+                                   F.count(value).cast("bigint").alias(nonnull_col))
