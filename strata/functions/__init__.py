@@ -25,12 +25,12 @@ from strata.functions.dates import (
     year_boundaries,
 )
 from strata.functions.hashing import row_hash
-from strata.functions.json import json_text, json_value
+from strata.functions.json import json_elements, json_entries, json_text, json_value
 
 __all__ = [
     "BOOLEAN_FALSE_TOKENS", "BOOLEAN_TRUE_TOKENS", "NULL_TOKENS_BRONZE", "NULL_TOKENS_TEXT",
     "nullify_tokens", "plain_number", "rounded_whole", "strict_date", "strict_long",
     "try_boolean", "dash_concat", "normalize_text", "split_field", "date_key",
     "month_boundaries", "parse_us_date", "run_clock", "year_boundaries", "row_hash",
-    "json_text", "json_value",
+    "json_elements", "json_entries", "json_text", "json_value",
 ]
