@@ -14,8 +14,9 @@ from strata.functions.dates import run_clock
 from strata.functions.json import json_elements, json_entries, json_text, json_value
 from strata.operators import quality as Q
 from strata.session import run_folder
-from strata.sources.landing import read_table
+from strata.sources.landing import read_table, table_stream
 from strata.sources.sinks import write_table
+from strata.streaming.jobs import FileOnceIngest
 
 CUSTOMER_SALES_PREFIX = "customer_sales_"
 COMPANY_SALES_PREFIX = "company_sales_"
@@ -53,6 +54,14 @@ def json_document_load(spark: SparkSession, folder: str) -> DataFrame:
     return document_text(docs)
 
 
+def json_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The document table after streaming every landed file in once."""
+    ingest = FileOnceIngest(spark, f"{run_folder(spark, 'documents')}/documents_stream",
+                            "file_name", "landed_at", transform=parse_documents)
+    ingest.start(table_stream(spark, folder, "json_landing"))
+    return document_text(ingest.read())
+
+
 def _docs_with_prefix(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     landed = read_table(spark, folder, "json_landing").where(F.col("file_name").startswith(prefix))
     return parse_documents(landed)
