@@ -20,11 +20,13 @@ from strata.functions.parsing import (
 from strata.operators import quality as Q
 from strata.operators.aggregate import any_true
 from strata.operators.history import scd2_hash_apply
-from strata.operators.incremental import merge_upsert
+from strata.operators.incremental import (
+    high_water_filter, high_water_mark, merge_upsert, running_high_water,
+)
 from strata.operators.relational import bounded_broadcast, latest_per_key
 from strata.session import run_folder
 from strata.sources.landing import read_table
-from strata.sources.sinks import VersionedTable, write_table
+from strata.sources.sinks import VersionedTable, path_exists, write_table
 
 # Run times of the standard builds.
 AS_OF = "2026-06-01 00:00:00"
@@ -372,3 +374,39 @@ def _warn_on_failures(report: DataFrame) -> None:
     failed = [r["test_name"] for r in report.where("status <> 'pass'").select("test_name").collect()]
     if failed:
         warnings.warn(f"data tests failed: {failed}", stacklevel=2)
+
+
+def high_water_appends(sales: DataFrame, run_col: str = "loaded_at") -> DataFrame:
+    """Rows a high-water append job admits when run once per ``run_col`` value in order.
+
+    Each run appends its rows whose report date is after the greatest date
+    already in the target (all rows while the target has no date). The mark
+    a run sees is derived for all runs at once from the per-run maxima (a
+    table with one row per run), so the admitted rows come out of one pass
+    instead of one job per run. ``insert_dts`` is the run's time.
+    """
+    marks = running_high_water(sales, run_col, "report_date")
+    admitted = (sales.join(F.broadcast(marks), run_col)
+                .where(F.col("_mark").isNull() | (F.col("report_date") > F.col("_mark"))))
+    return admitted.select("store_id", "department_id", "report_date", "weekly_sales", "is_holiday",
+                           *LINEAGE, F.col(run_col).alias("insert_dts"))
+
+
+def append_run(spark: SparkSession, target_path: str, batch: DataFrame, run_time) -> None:
+    """One run of the high-water append: admit the batch's rows after the
+    target's mark (all rows into an empty target) and append them; an empty
+    batch appends nothing."""
+    target = spark.read.parquet(target_path) if path_exists(spark, target_path) else None
+    rows = high_water_filter(batch, high_water_mark(target, "report_date"), "report_date")
+    rows = rows.select("store_id", "department_id", "report_date", "weekly_sales", "is_holiday",
+                       *LINEAGE, F.lit(run_time).cast("timestamp_ntz").alias("insert_dts"))
+    if not rows.isEmpty():
+        rows.write.mode("append").parquet(target_path)
+
+
+def dept_sales_high_water_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The target after one append run per distinct load time, written append-only."""
+    sales = sales_silver(read_table(spark, folder, "dept_sales_raw"), run_clock(AS_OF))
+    target = f"{run_folder(spark, 'retail')}/sales_high_water"
+    high_water_appends(sales).write.mode("append").parquet(target)
+    return spark.read.parquet(target)
