@@ -23,7 +23,7 @@ from strata.operators.history import scd2_hash_apply
 from strata.operators.incremental import (
     high_water_filter, high_water_mark, merge_upsert, running_high_water,
 )
-from strata.operators.relational import bounded_broadcast, latest_per_key
+from strata.operators.relational import latest_per_key
 from strata.session import run_folder
 from strata.sources.landing import read_table
 from strata.sources.sinks import VersionedTable, path_exists, write_table
@@ -129,7 +129,7 @@ def store_dim_batch(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """One row per (store, department) that sells, with the store's latest type
     and size; unknown stores keep NULL attributes."""
     pairs = sales.select("store_id", F.col("department_id").alias("dept_id")).distinct()
-    attrs = bounded_broadcast(latest_stores(stores).select("store_id", "store_type", "store_size"))
+    attrs = latest_stores(stores).select("store_id", "store_type", "store_size")
     return pairs.join(attrs, "store_id", "left")
 
 
@@ -154,17 +154,18 @@ def fact_batch(sales: DataFrame, stores: DataFrame, features: DataFrame,
     Sales, features and stores are each reduced to their newest line per
     business key. Sales are deduplicated within (store, date) partitions so
     the following join with features on (store, date) reuses that
-    partitioning; stores and dates are small dimension tables shipped to the
-    tasks after a size check. A sale needs a known store and date; features
-    are optional.
+    partitioning. Stores and dates are dimension tables with one row per
+    store or day; adaptive execution broadcasts them once their shuffled size
+    is measured under the broadcast threshold and keeps the shuffle join
+    otherwise. A sale needs a known store and date; features are optional.
     """
     s = latest_per_key(sales, ["store_id", "report_date", "department_id"], _newest_first())
     f = latest_per_key(features, ["store_id", "report_date"], _newest_first())
     f = f.select("store_id", "report_date",
                  *[rounded_whole(plain_number(F.col(src).cast("string"))).alias(dst)
                    for dst, src in FEATURE_MEASURES.items()])
-    st = bounded_broadcast(latest_stores(stores).select("store_id", "store_size"))
-    d = bounded_broadcast(dates.select("date_id", "report_date"))
+    st = latest_stores(stores).select("store_id", "store_size")
+    d = dates.select("date_id", "report_date")
     joined = (s.join(st, "store_id", "inner")
               .join(d, "report_date", "inner")
               .join(f, ["store_id", "report_date"], "left"))
