@@ -8,6 +8,7 @@ both upserted, and a weekly fact kept as SCD2 versions detected by a row hash.
 from __future__ import annotations
 
 import warnings
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -238,23 +239,20 @@ class RetailWarehouse:
 
     def load_bronze(self, sales_raw: DataFrame, stores_raw: DataFrame | None = None,
                     features_raw: DataFrame | None = None) -> dict[str, DataFrame]:
-        """Full reload of the bronze tables from every landed file."""
-        out = {"sales": write_table(sales_raw, f"{self.root}/bronze/department")}
-        if stores_raw is not None:
-            out["stores"] = write_table(stores_raw, f"{self.root}/bronze/stores")
-        if features_raw is not None:
-            out["features"] = write_table(features_raw, f"{self.root}/bronze/features")
-        return out
+        """Full reload of the bronze tables from every landed file (written concurrently)."""
+        jobs = {"sales": (sales_raw, "department"), "stores": (stores_raw, "stores"),
+                "features": (features_raw, "features")}
+        return _concurrently({k: (lambda df=df, name=name: write_table(df, f"{self.root}/bronze/{name}"))
+                              for k, (df, name) in jobs.items() if df is not None})
 
     def build_silver(self, bronze: dict[str, DataFrame], as_of: Column) -> dict[str, DataFrame]:
-        out = {"sales": write_table(sales_silver(bronze["sales"], as_of),
-                                    f"{self.root}/silver/department")}
-        if "stores" in bronze:
-            out["stores"] = write_table(stores_silver(bronze["stores"]), f"{self.root}/silver/stores")
-        if "features" in bronze:
-            out["features"] = write_table(features_silver(bronze["features"]),
-                                          f"{self.root}/silver/features")
-        return out
+        """Typed silver tables, one independent job per table, run concurrently."""
+        builders = {"sales": lambda b: sales_silver(b, as_of), "stores": stores_silver,
+                    "features": features_silver}
+        names = {"sales": "department", "stores": "stores", "features": "features"}
+        return _concurrently({
+            k: (lambda k=k: write_table(builders[k](bronze[k]), f"{self.root}/silver/{names[k]}"))
+            for k in bronze})
 
     def build_date_dim(self, silver: dict[str, DataFrame], as_of: Column) -> DataFrame:
         return self.date_dim.commit(upsert_date_dim(self.date_dim.read(), silver["sales"], as_of))
@@ -272,13 +270,24 @@ class RetailWarehouse:
         """One full build: bronze, silver, both dimensions and the fact."""
         bronze = self.load_bronze(sales_raw, stores_raw, features_raw)
         silver = self.build_silver(bronze, as_of)
-        dates = self.build_date_dim(silver, as_of)
-        stores = self.build_store_dim(silver, as_of)
+        dims = _concurrently({"dates": lambda: self.build_date_dim(silver, as_of),
+                              "stores": lambda: self.build_store_dim(silver, as_of)})
+        dates, stores = dims["dates"], dims["stores"]
         fact = self.build_fact(silver, dates, as_of)
         return {"silver_sales": silver["sales"], "date_dim": dates,
                 "store_dim": stores, "fact": fact}
 
 
+def _concurrently(tasks: dict) -> dict:
+    """Run independent Spark jobs from separate threads so their stages share
+    the cluster instead of queueing; returns each task's result by key."""
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
 def _raw(spark: SparkSession, folder: str):
     return (read_table(spark, folder, "dept_sales_raw"),
             read_table(spark, folder, "store_info_raw"),
