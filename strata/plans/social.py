@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import run_clock
+from strata.functions.text import normalize_text
 from strata.operators.aggregate import degree_counts, duplicate_text_counts
 from strata.operators.relational import top_k
 from strata.sources.landing import read_table
@@ -56,17 +57,22 @@ def commenter_features_from(users: DataFrame, follows: DataFrame, comments: Data
     """Per user who commented recently: age, audience, volume, duplicates and bursts."""
     recent = recent_comments(comments, as_of)
     last_day = _shift(as_of, hours=24)
-    volume = (recent.groupBy("user_id")
-              .agg(F.count(F.lit(1)).alias("total_comments_7d"),
-                   F.count_if(F.col("created_at") >= last_day).alias("comments_24h")))
-    dups = duplicate_text_counts(recent, ["user_id"], "text").select(
-        "user_id", F.col("duplicates").alias("duplicate_count_7d"))
+    # One scan, two aggregation levels: (user, normalized text) first, so a
+    # prolific account repeating few texts collapses on the map side; then
+    # per user, where the groups of the first level are its distinct texts.
+    per_text = (recent.groupBy("user_id", normalize_text("text").alias("_t"))
+                .agg(F.count(F.lit(1)).alias("_n"),
+                     F.count_if(F.col("created_at") >= last_day).alias("_n24")))
+    volume = (per_text.groupBy("user_id")
+              .agg(F.sum("_n").alias("total_comments_7d"),
+                   F.sum("_n24").alias("comments_24h"),
+                   F.count("_t").alias("_texts"))
+              .withColumn("duplicate_count_7d", F.col("total_comments_7d") - F.col("_texts")))
     degrees = degree_counts(follows)
     people = distinct_users(users)
     age = (F.unix_seconds(run_clock(as_of).cast("timestamp"))
            - F.unix_seconds(F.col("created_at").cast("timestamp"))) / F.lit(86400.0)
     return (people.join(volume, "user_id", "inner")
-            .join(dups, "user_id", "left")
             .join(degrees, "user_id", "left")
             .select(F.col("user_id").alias("commenter_id"),
                     age.alias("account_age_days"),
