@@ -132,3 +132,16 @@ def test_high_water_replay_equals_runs(spark, tmp_path):
     assert sorted(r.source_file_name for r in replay) == ["f1", "f1", "f2", "f4"]
     marks = {r.loaded_at: r._mark for r in running_high_water(sales, "loaded_at", "report_date").collect()}
     assert marks[ts(1)] is None
+
+
+def test_product_history_runs_equal_replay(spark, tiny, tmp_path):
+    from strata.sources.landing import read_table
+    from strata.sources.sinks import VersionedTable
+    files = read_table(spark, tiny, "product_files")
+    table = VersionedTable(spark, str(tmp_path / "snapshot"))
+    for (load,) in sorted(files.select("loaded_at").distinct().collect()):
+        products.history_run(table, files.where(F.col("loaded_at") == load),
+                             F.lit(load).cast("timestamp_ntz"))
+    cols = list(products.COLUMNS) + ["valid_from", "valid_to"]
+    assert _key_rows(table.read().select(cols).collect()) == \
+        _key_rows(products.history(files).select(cols).collect())
