@@ -70,8 +70,9 @@ def commenter_features_from(users: DataFrame, follows: DataFrame, comments: Data
               .withColumn("duplicate_count_7d", F.col("total_comments_7d") - F.col("_texts")))
     degrees = degree_counts(follows)
     people = distinct_users(users)
-    age = (F.unix_seconds(run_clock(as_of).cast("timestamp"))
-           - F.unix_seconds(F.col("created_at").cast("timestamp"))) / F.lit(86400.0)
+    # Whole second boundaries crossed, computed on the zone-free timestamps.
+    age = F.timestamp_diff("SECOND", F.date_trunc("second", F.col("created_at")),
+                           run_clock(as_of)) / F.lit(86400.0)
     return (people.join(volume, "user_id", "inner")
             .join(degrees, "user_id", "left")
             .select(F.col("user_id").alias("commenter_id"),
