@@ -31,7 +31,8 @@ HIDDEN = 16
 #: Documents, and windows of them, that the tagger is trained on at most.
 TRAIN_DOCS = 600
 TRAIN_WINDOWS = 1000
-EPOCHS = 12
+STEPS = 240
+BATCH = 96
 #: The least number of characters of an added span.
 SHORTEST = 7
 
@@ -187,25 +188,25 @@ class Tagger:
             d_h, d_c = gates @ w_rec.T, d_c * f
         return {"in_" + way: d_in, "rec_" + way: d_rec}
 
-    def train(self, windows: np.ndarray, tags: np.ndarray, epochs: int = EPOCHS, seed: int = 0) -> None:
-        """Fit to windows and their tags, both (windows, steps)."""
+    def train(self, windows: np.ndarray, tags: np.ndarray, steps: int = STEPS, seed: int = 0) -> None:
+        """Fit to windows and their tags, both (windows, characters), in small random batches."""
         adam, draw = Adam(self.params, 0.02), np.random.default_rng(seed)
-        for epoch in range(epochs):
-            adam.rate = 0.02 * (1 - epoch / epochs) + 0.001
-            for rows in np.array_split(draw.permutation(len(windows)), max(1, len(windows) // 100)):
-                keep: dict = {}
-                s = np.ascontiguousarray(windows[rows].T)
-                scores = self.scores(windows[rows], keep)
-                _, d_scores, d_moves = gradients(scores, self.params["moves"], tags[rows].T, np.ones(s.shape, bool))
-                d_scores = d_scores.astype(np.float32)
-                d_own = np.zeros_like(self.params["own"])
-                np.add.at(d_own, s, d_scores)
-                d_states = d_scores @ self.params["out"].T
-                grads = {"moves": d_moves.astype(np.float32), "own": d_own,
-                         "out": np.tensordot(keep["states"], d_scores, ([0, 1], [0, 1]))}
-                grads |= self._back(s, d_states[:, :, :HIDDEN], "f", keep["f"])
-                grads |= self._back(s[::-1], d_states[::-1, :, HIDDEN:], "b", keep["b"])
-                adam.step(grads)
+        for step in range(steps):
+            adam.rate = 0.02 * (1 - step / steps) + 0.001
+            rows = draw.integers(0, len(windows), BATCH)
+            keep: dict = {}
+            s = np.ascontiguousarray(windows[rows].T)
+            scores = self.scores(windows[rows], keep)
+            _, d_scores, d_moves = gradients(scores, self.params["moves"], tags[rows].T, np.ones(s.shape, bool))
+            d_scores = d_scores.astype(np.float32)
+            d_own = np.zeros_like(self.params["own"])
+            np.add.at(d_own, s, d_scores)
+            d_states = d_scores @ self.params["out"].T
+            grads = {"moves": d_moves.astype(np.float32), "own": d_own,
+                     "out": np.tensordot(keep["states"], d_scores, ([0, 1], [0, 1]))}
+            grads |= self._back(s, d_states[:, :, :HIDDEN], "f", keep["f"])
+            grads |= self._back(s[::-1], d_states[::-1, :, HIDDEN:], "b", keep["b"])
+            adam.step(grads)
 
     def find(self, texts: list[str]) -> list[list[Span]]:
         """The spans that the tagger sees in each text."""
@@ -285,6 +286,12 @@ def training_texts(docs: DataFrame, id_col: str, text_col: str) -> list[str]:
     return [r["text"] for r in rows.orderBy("place", "text").limit(TRAIN_DOCS).collect()]
 
 
+def _stands_alone(text: str, span: Span) -> bool:
+    """Whether a span is long enough and not a piece of a longer word or number."""
+    _, start, end = span
+    return end - start >= SHORTEST and not text[start - 1:start].isalnum() and not text[end:end + 1].isalnum()
+
+
 def _spans_of(texts: list[str | None], tagger: Tagger | None) -> tuple[list[list[Span]], list[list[Span]]]:
     """Pattern spans, and all spans, of each text."""
     base, spans = [[] for _ in texts], [[] for _ in texts]
@@ -292,7 +299,7 @@ def _spans_of(texts: list[str | None], tagger: Tagger | None) -> tuple[list[list
     added = tagger.find([texts[i] for i in cued]) if tagger else [[] for _ in cued]
     for i, more in zip(cued, added):
         base[i] = pattern_spans(texts[i])
-        spans[i] = ordered(base[i] + apart_from([s for s in more if s[2] - s[1] >= SHORTEST], base[i]), KINDS)
+        spans[i] = ordered(base[i] + apart_from([s for s in more if _stands_alone(texts[i], s)], base[i]), KINDS)
     return base, spans
 
 

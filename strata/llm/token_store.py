@@ -32,7 +32,7 @@ END_ID = 1
 #: Ids after which a shard is closed; a longer document has a shard of its own.
 SHARD_IDS = 1 << 18
 #: Distinct words a worker remembers before it starts anew; this bounds its memory, not its input.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 300_000
 KEYS_PER_BUCKET = 2
 SHIFTS_AT_ONCE = 64
 
