@@ -39,7 +39,7 @@ def json_value(v: Column | str, path: str, kind: str) -> Column:
     if kind == "string":
         return F.try_variant_get(v, path, "string")
     if kind == "long":
-        return rounded_whole(F.try_variant_get(v, path, "decimal(38,9)"), "bigint")
+        return rounded_whole(F.try_variant_get(v, path, "decimal(38,18)"), "bigint")
     if kind == "double":
         return F.try_variant_get(v, path, "double")
     if kind == "boolean":

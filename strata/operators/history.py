@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.hashing import row_hash
+from strata.operators.relational import null_safe_equal
 
 
 def _differs(cols: Sequence[str], a: str, b: str, transform=None) -> Column:
@@ -31,13 +32,15 @@ def scd2_hash_apply(history: DataFrame, batch: DataFrame, keys: Sequence[str],
     ``batch`` has one row per key. A key whose hash equals its open version's
     is left alone; otherwise the open version is closed at ``as_of`` and a new
     open version appended, both in the returned state, so closing and
-    inserting land in one write. Keys absent from the batch stay open.
+    inserting land in one write. Keys absent from the batch stay open. A NULL
+    key part matches NULL, so such keys have one open version too.
     """
     batch = batch.withColumn(hash_col, row_hash(hash_cols))
     open_rows = history.where(F.col(end_col).isNull()).select(*keys, hash_col)
-    fresh = batch.join(open_rows, list(keys) + [hash_col], "left_anti")
+    fresh = batch.alias("b").join(open_rows.alias("o"), null_safe_equal([*keys, hash_col], "b", "o"), "left_anti")
     changed_keys = fresh.select(*keys).withColumn("_changed", F.lit(True))
-    closed = (history.join(changed_keys, list(keys), "left")
+    closed = (history.alias("h").join(changed_keys.alias("c"), null_safe_equal(keys, "h", "c"), "left")
+              .select("h.*", "c._changed")
               .withColumn(end_col, F.when(F.col(end_col).isNull() & F.col("_changed"), as_of)
                           .otherwise(F.col(end_col)))
               .drop("_changed"))

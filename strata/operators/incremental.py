@@ -45,20 +45,22 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
 
 def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                  as_of: Column, insert_col: str = "insert_dts",
-                 update_col: str = "update_dts") -> DataFrame:
+                 update_col: str = "update_dts", null_keys_match: bool = False) -> DataFrame:
     """Upsert a batch with one row per key into a target keyed the same way.
 
     Matched keys take the batch's attributes, NULLs included, keep their
     ``insert_col`` and get ``update_col = as_of``; new keys get both stamps.
     Presence flags decide the side, so an update to NULL is not lost the way a
-    per-column ``coalesce`` would lose it. Rows with a NULL key part never match.
+    per-column ``coalesce`` would lose it. Rows with a NULL key part never match,
+    unless ``null_keys_match`` makes NULL equal NULL.
     """
     attrs = [c for c in batch.columns if c not in keys and c not in (insert_col, update_col)]
     t = target.withColumn("_in_t", F.lit(True)).alias("t")
     b = batch.withColumn("_in_b", F.lit(True)).alias("b")
     cond = F.lit(True)
     for k in keys:
-        cond = cond & (F.col(f"t.{k}") == F.col(f"b.{k}"))
+        same = F.col(f"t.{k}").eqNullSafe(F.col(f"b.{k}")) if null_keys_match else F.col(f"t.{k}") == F.col(f"b.{k}")
+        cond = cond & same
     joined = t.join(b, cond, "full_outer")
     from_b = F.col("b._in_b").isNotNull()
     from_t = F.col("t._in_t").isNotNull()
@@ -69,22 +71,6 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     return joined.select(*out)
 
 
-def preserve_first_seen(batch: DataFrame, target: DataFrame, keys: Sequence[str],
-                        as_of: Column, insert_col: str = "insert_date",
-                        update_col: str = "update_date") -> DataFrame:
-    """Stamp a batch: existing keys keep the target's ``insert_col``, all get ``as_of`` as update."""
-    prior = target.select(*keys, F.col(insert_col).alias("_first"))
-    return (batch.join(prior, list(keys), "left")
-            .withColumn(insert_col, F.coalesce(F.col("_first"), as_of))
-            .withColumn(update_col, as_of)
-            .drop("_first"))
-
-
-def ignore_schema_change(batch: DataFrame, target: DataFrame) -> DataFrame:
-    """Project the batch onto the target's columns; new columns are dropped."""
-    return batch.select(*target.columns)
-
-
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Remove rows where ``predicate`` is true; a NULL predicate keeps the row."""
     return df.where(~F.coalesce(predicate, F.lit(False)))

@@ -25,7 +25,7 @@ def take_exactly(df: DataFrame, m: int) -> DataFrame:
     parts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return (tagged.join(F.broadcast(parts.select("_pid", "_off", "_m0")), "_pid")
+    return (tagged.join(parts.select("_pid", "_off", "_m0"), "_pid")
             .where(F.col("_off") + F.col("_mid") - F.col("_m0") < F.lit(m))
             .drop("_pid", "_mid", "_off", "_m0"))
 

@@ -1,4 +1,4 @@
-"""Keyed deduplication, size-checked lookups, set operations and ranking cuts."""
+"""Keyed deduplication, NULL-safe matching, set operations and ranking cuts."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup (rows) that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -26,44 +23,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``lookup`` marked for broadcast only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger lookup is returned
-    unmarked and joins by shuffle, so its size never lands on one executor.
-    """
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Enrich ``df`` from a small table, keeping unmatched rows for ``left``."""
-    return df.join(bounded_broadcast(lookup, max_rows), on, how)
-
-
 def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows of ``a`` absent from ``b``; NULLs compare equal."""
     return a.subtract(b)
 
 
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """Union by name without duplicates."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out.distinct()
-
-
-def null_safe_equal(cols: Sequence[str], left: str = "l", right: str = "r",
-                    transform=None) -> Column:
+def null_safe_equal(cols: Sequence[str], left: str, right: str) -> Column:
     """All ``cols`` equal between aliases ``left`` and ``right``, NULL equal to NULL."""
     cond = F.lit(True)
     for c in cols:
-        a, b = F.col(f"{left}.{c}"), F.col(f"{right}.{c}")
-        if transform is not None:
-            a, b = transform(a), transform(b)
-        cond = cond & a.eqNullSafe(b)
+        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
     return cond
 
 

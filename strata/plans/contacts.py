@@ -57,19 +57,25 @@ def scd1_merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     when an older file arrives late; its attributes replace the stored ones,
     NULLs included. ``insert_dts`` is the key's first arrival and
     ``update_dts`` the winner's. Rows with a NULL key part are kept as rows
-    of their own. ``_win_row`` keeps the winner's line number for later ties.
+    of their own, one per file and line, however often a batch is read again.
+    ``_win_file`` and ``_win_row`` say which line a row comes from.
     """
     keyed = batch.where(_key_known())
     loose = (batch.where(~_key_known())
              .select(*FIELDS, F.col("loaded_at").alias("insert_dts"),
                      F.col("loaded_at").alias("update_dts"),
+                     F.col("source_file_name").alias("_win_file"),
                      F.col("source_file_row_number").alias("_win_row")))
     winners = latest_per_key(keyed, list(KEY), [F.col("loaded_at").desc(),
                                                 F.col("source_file_row_number").desc()])
     first_seen = keyed.groupBy(*KEY).agg(F.min("loaded_at").alias("insert_dts"))
     incoming = (winners.join(first_seen, list(KEY))
                 .select(*FIELDS, "insert_dts", F.col("loaded_at").alias("update_dts"),
+                        F.col("source_file_name").alias("_win_file"),
                         F.col("source_file_row_number").alias("_win_row")))
+    if current is not None:
+        loose = current.where(~_key_known()).unionByName(loose)
+    loose = loose.dropDuplicates(["_win_file", "_win_row"])
     if current is None:
         return incoming.unionByName(loose)
     t = current.where(_key_known()).alias("t")
@@ -82,11 +88,9 @@ def scd1_merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     take_b = b_in & (~t_in | newer)
     merged = joined.select(
         *[F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-          for c in FIELDS + ("update_dts", "_win_row")],
+          for c in FIELDS + ("update_dts", "_win_file", "_win_row")],
         F.least(F.col("t.insert_dts"), F.col("b.insert_dts")).alias("insert_dts"))
-    return (merged.select(*FIELDS, "insert_dts", "update_dts", "_win_row")
-            .unionByName(current.where(~_key_known()))
-            .unionByName(loose))
+    return merged.unionByName(loose).select(*incoming.columns)
 
 
 def history(rows: DataFrame) -> DataFrame:
@@ -116,9 +120,12 @@ def contact_scd1_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table after merging the ingested contact stream (SCD1)."""
     root = run_folder(spark, "contacts")
     ingest = _ingest(spark, folder, root)
-    schema = spark.read.parquet(ingest.data).schema
     merge = VersionedMerge(spark, f"{root}/customer", scd1_merge)
-    merge.start(ingest.read_stream(schema))
+    arrived = ingest.read_stream()
+    if arrived is None:
+        merge.seed(scd1_merge(None, ingest.read()))
+    else:
+        merge.start(arrived)
     return merge.read().select(*FIELDS, "insert_dts", "update_dts")
 
 

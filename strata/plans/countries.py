@@ -75,8 +75,9 @@ def country_raw(spark: SparkSession, folder: str) -> DataFrame:
     raw = write_table(_raw(spark, folder), f"{run_folder(spark, 'countries')}/country_raw")
     text = raw.select("file_name", "position", F.to_json("country").alias("country_json"),
                       "insert_dts")
-    Q.check_report(text, [Q.not_null("country_json_not_null", "country_json"),
-                          Q.unique("file_position_unique", ["file_name", "position"])]).collect()
+    Q.warn_on_failures(Q.check_report(text, [
+        Q.not_null("country_json_not_null", "country_json"),
+        Q.unique("country_json_unique", ["country_json"], skip_null_keys=True)]))
     return text.select("file_name", F.col("position").cast("int").alias("position"),
                        "country_json", "insert_dts")
 
@@ -96,13 +97,11 @@ MART_KEY = ["file_name", "position", "country_continent_name", "country_currency
 
 
 def country_continent_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """All seven marts written in one pass (partitioned by mart), then tested per mart."""
+    """All seven marts written in one pass (partitioned by mart), then tested with the mart in the key."""
     routed = route_to_marts(country_details(spark, folder))
     marts = write_table(routed, f"{run_folder(spark, 'countries')}/marts", partition_by=["mart"])
-    key = F.concat_ws("|", *[F.col(c).cast("string") for c in MART_KEY])
-    tests = (marts.groupBy("mart")
-             .agg(F.count_if(F.col("country_official_name").isNull()).alias("null_names"),
-                  (F.count(F.lit(1)) - F.count_distinct(key)).alias("repeated_keys"),
-                  F.count_if(F.upper("country_continent_name") != F.col("mart")).alias("wrong_continent")))
-    tests.collect()
+    Q.warn_on_failures(Q.check_report(marts, [
+        Q.not_null("country_official_name_not_null", "country_official_name"),
+        Q.unique("mart_key_unique", ["mart", *MART_KEY]),
+        Q.accepted_values("mart_accepted", "mart", CONTINENT_MARTS)]))
     return marts.select("mart", *[c for c in routed.columns if c != "mart"])

@@ -50,7 +50,7 @@ def json_document_load(spark: SparkSession, folder: str) -> DataFrame:
     """Full reload of the document table (the landed data stays in place)."""
     docs = write_table(parse_documents(read_table(spark, folder, "json_landing")),
                        f"{run_folder(spark, 'documents')}/documents")
-    document_checks(docs).collect()
+    Q.warn_on_failures(document_checks(docs))
     return document_text(docs)
 
 

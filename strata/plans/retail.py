@@ -7,7 +7,6 @@ both upserted, and a weekly fact kept as SCD2 versions detected by a row hash.
 
 from __future__ import annotations
 
-import warnings
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -142,7 +141,7 @@ def upsert_store_dim(target: DataFrame | None, sales: DataFrame, stores: DataFra
     if target is None:
         return batch.withColumn("insert_date", as_of).withColumn("update_date", as_of).select(*cols)
     return merge_upsert(target, batch, ["store_id", "dept_id"], as_of,
-                        "insert_date", "update_date").select(*cols)
+                        "insert_date", "update_date", null_keys_match=True).select(*cols)
 
 
 # ---------------------------------------------------------------- gold: fact
@@ -306,7 +305,7 @@ def dept_sales_silver(spark: SparkSession, folder: str) -> DataFrame:
     wh = RetailWarehouse(spark, run_folder(spark, "retail"))
     bronze = wh.load_bronze(read_table(spark, folder, "dept_sales_raw"))
     silver = wh.build_silver(bronze, run_clock(AS_OF))["sales"]
-    _warn_on_failures(silver_checks(silver))
+    Q.warn_on_failures(silver_checks(silver))
     return silver.drop("loaded_at")
 
 
@@ -330,7 +329,7 @@ def retail_date_dim(spark: SparkSession, folder: str) -> DataFrame:
     wh = RetailWarehouse(spark, run_folder(spark, "retail"))
     silver = wh.build_silver(wh.load_bronze(read_table(spark, folder, "dept_sales_raw")), as_of)
     dates = wh.build_date_dim(silver, as_of)
-    _warn_on_failures(Q.check_report(dates, [Q.not_null("date_id_not_null", "date_id")], "fail"))
+    Q.warn_on_failures(Q.check_report(dates, [Q.not_null("date_id_not_null", "date_id")], "fail"))
     return dates
 
 
@@ -341,7 +340,7 @@ def retail_store_dim(spark: SparkSession, folder: str) -> DataFrame:
     wh = RetailWarehouse(spark, run_folder(spark, "retail"))
     silver = wh.build_silver(wh.load_bronze(sales_raw, stores_raw), as_of)
     dim = wh.build_store_dim(silver, as_of)
-    _warn_on_failures(Q.check_report(dim, [
+    Q.warn_on_failures(Q.check_report(dim, [
         Q.not_null("store_id_not_null", "store_id"), Q.not_null("dept_id_not_null", "dept_id"),
         Q.unique("store_dept_unique", ["store_id", "dept_id"])], "fail"))
     return dim
@@ -351,7 +350,7 @@ def retail_weekly_fact(spark: SparkSession, folder: str) -> DataFrame:
     """First load of the versioned weekly fact (layers built in order)."""
     wh = RetailWarehouse(spark, run_folder(spark, "retail"))
     built = wh.run(*_raw(spark, folder), run_clock(AS_OF))
-    _warn_on_failures(gold_checks(built["date_dim"], built["store_dim"], built["fact"]))
+    Q.warn_on_failures(gold_checks(built["date_dim"], built["store_dim"], built["fact"]))
     return built["fact"]
 
 
@@ -379,13 +378,6 @@ def retail_star_build(spark: SparkSession, folder: str) -> DataFrame:
     return report.unionByName(gold_checks(built["date_dim"], built["store_dim"], built["fact"]))
 
 
-def _warn_on_failures(report: DataFrame) -> None:
-    """Run the tests and warn about failures; the built tables stay in place."""
-    failed = [r["test_name"] for r in report.where("status <> 'pass'").select("test_name").collect()]
-    if failed:
-        warnings.warn(f"data tests failed: {failed}", stacklevel=2)
-
-
 def high_water_appends(sales: DataFrame, run_col: str = "loaded_at") -> DataFrame:
     """Rows a high-water append job admits when run once per ``run_col`` value in order.
 
@@ -396,7 +388,7 @@ def high_water_appends(sales: DataFrame, run_col: str = "loaded_at") -> DataFram
     instead of one job per run. ``insert_dts`` is the run's time.
     """
     marks = running_high_water(sales, run_col, "report_date")
-    admitted = (sales.join(F.broadcast(marks), run_col)
+    admitted = (sales.join(marks, run_col)
                 .where(F.col("_mark").isNull() | (F.col("report_date") > F.col("_mark"))))
     return admitted.select("store_id", "department_id", "report_date", "weekly_sales", "is_holiday",
                            *LINEAGE, F.col(run_col).alias("insert_dts"))

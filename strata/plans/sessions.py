@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import parse_us_date, run_clock
-from strata.operators.relational import lookup_join
 from strata.session import run_folder
 from strata.sources.landing import read_table
 
@@ -38,7 +37,7 @@ def read_seed(spark: SparkSession, path: str, schema: str = SEED_SCHEMA) -> Data
 
 def enrich_sessions(sessions: DataFrame, countries: DataFrame, as_of) -> DataFrame:
     """Country name and continent in place of the code; unmatched sessions stay."""
-    return (lookup_join(sessions, countries, "country_code", "left")
+    return (sessions.join(countries, "country_code", "left")
             .select("session_id", "user_id", "start_time", "country_name", "continent",
                     as_of.alias("insert_dts")))
 

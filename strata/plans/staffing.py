@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import run_clock
-from strata.functions.parsing import NULL_TOKENS_BRONZE, nullify_tokens
+from strata.functions.parsing import NULL_TOKENS_BRONZE, nullify_tokens, plain_number, strict_date
 from strata.operators import quality as Q
+from strata.operators.relational import latest_per_key
 from strata.session import run_folder
 from strata.sources.files import bronze_column_name
 from strata.sources.landing import read_table
-from strata.sources.sinks import path_exists
+from strata.sources.sinks import list_children, path_exists, write_table
 
 FRESHNESS_AS_OF = "2025-09-01 00:00:00"
 STAFFING_PATTERN = "PBJ_Daily_Nurse_Staffing_"
@@ -60,8 +61,11 @@ class BronzeLoad:
     """Append landed CSV lines to an all-text bronze table, each file once.
 
     ``columns`` are the landed field names in file order; ``names`` the
-    bronze column names they bind to by position. The table is created by
-    the first load; later loads skip files it already holds.
+    bronze column names they bind to by position. Each load writes its rows to
+    ``<path>/rows/load=<n>`` and then its per-file report to
+    ``<path>/reports/load=<n>``. The finished report commits the load: rows
+    without one are ignored and written anew, and later loads look up loaded
+    files in the small reports, not in the rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str],
@@ -70,36 +74,45 @@ class BronzeLoad:
         self.path = path
         self.columns = list(columns)
         self.names = list(names)
-        self.reject = reject
+        self.reject = reject if reject is not None else F.lit(False)
 
-    def loaded_files(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path).select("_src_file_name").distinct()
+    def _committed(self) -> list[str]:
+        reports = f"{self.path}/reports"
+        return [name for name in list_children(self.spark, reports)
+                if path_exists(self.spark, f"{reports}/{name}/_SUCCESS")]
+
+    def reports(self) -> DataFrame | None:
+        """The load reports so far, or None before the first load."""
+        done = [f"{self.path}/reports/{name}" for name in self._committed()]
+        return self.spark.read.schema(REPORT_SCHEMA).parquet(*done) if done else None
 
     def load(self, landed: DataFrame) -> DataFrame:
         """Append new files' good lines; returns the per-file load report."""
         batch = first_arrivals(landed)
-        done = self.loaded_files()
+        done = self.reports()
         if done is not None:
-            batch = batch.join(done.withColumnRenamed("_src_file_name", "source_file_name"),
-                               "source_file_name", "left_anti")
-        rejected = self.reject if self.reject is not None else F.lit(False)
-        parsed = batch.withColumn("_rejected", rejected).persist()
-        good = parsed.where(~F.col("_rejected")).select(
+            batch = batch.join(done.select(F.col("file_name").alias("source_file_name")), "source_file_name", "left_anti")
+        parsed = batch.withColumn("_rejected", self.reject)
+        number = len(self._committed())
+        write_table(self._bronze(parsed), f"{self.path}/rows/load={number}")
+        return write_table(load_report(parsed), f"{self.path}/reports/load={number}")
+
+    def _bronze(self, parsed: DataFrame) -> DataFrame:
+        return parsed.where(~F.col("_rejected")).select(
             *[nullify_tokens(F.col(src), NULL_TOKENS_BRONZE).alias(dst)
               for src, dst in zip(self.columns, self.names)],
             F.col("source_file_name").alias("_src_file_name"),
             F.col("source_file_row_number").alias("_src_row_number"),
             F.col("ingested_at").alias("_ingested_at"))
-        good.write.mode("append").parquet(self.path)
-        report = load_report(parsed)
-        report = self.spark.createDataFrame(report.collect(), report.schema)
-        parsed.unpersist()
-        return report
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        """The rows of all committed loads."""
+        schema = ", ".join([*(f"`{n}` string" for n in self.names), "_src_file_name string",
+                            "_src_row_number long", "_ingested_at timestamp_ntz"])
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/rows/{name}" for name in self._committed()])
+
+
+REPORT_SCHEMA = "file_name string, status string, rows_parsed long, rows_loaded long, errors long"
 
 
 def load_report(parsed: DataFrame) -> DataFrame:
@@ -140,21 +153,51 @@ def staffing_load_report(spark: SparkSession, folder: str) -> DataFrame:
     return load_report(parsed)
 
 
+def parse_provider_lines(landed: DataFrame) -> DataFrame:
+    """Landed provider-information lines as fields ``f0``.. with lineage; headers are left out.
+
+    ``_short`` marks lines that do not hold exactly the expected fields.
+    """
+    fields = [f"f{i}" for i in range(len(PROVIDER_HEADERS))]
+    schema = ", ".join(f"{f} string" for f in [*fields, "_bad"])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad", "quote": '"', "escape": '"'}
+    matching = landed.where(F.col("file_name").rlike(f"^(?:{PROVIDER_PATTERN})$") & (F.col("line_no") > 1))
+    return (matching.withColumn("_row", F.from_csv("line", schema, options))
+            .select(*[F.col(f"_row.{f}") for f in fields], F.col("_row._bad").isNotNull().alias("_short"),
+                    F.col("file_name").alias("source_file_name"), F.col("line_no").alias("source_file_row_number"),
+                    F.col("landed_at").alias("ingested_at")))
+
+
 def provider_bronze_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Provider information lines of the landed staffing folder bound by position
-    to the twenty provider columns (names keep their punctuation)."""
-    raw = read_table(spark, folder, "staffing_raw")
-    matching = raw.where(F.col("source_file_name").rlike(f"^(?:{PROVIDER_PATTERN})$"))
-    names = [bronze_column_name(h) for h in PROVIDER_HEADERS]
+    """Provider information files bound by position to the twenty provider
+    columns (names keep their punctuation); short lines are rejected."""
     loader = BronzeLoad(spark, f"{run_folder(spark, 'staffing')}/providerinfo",
-                        STAFFING_COLUMNS[:len(names)], names)
-    loader.load(matching)
-    if path_exists(spark, loader.path):
-        return loader.read()
-    return matching.select(*[F.col(c).alias(n) for c, n in zip(STAFFING_COLUMNS, names)],
-                           F.col("source_file_name").alias("_src_file_name"),
-                           F.col("source_file_row_number").alias("_src_row_number"),
-                           F.col("ingested_at").alias("_ingested_at"))
+                        [f"f{i}" for i in range(len(PROVIDER_HEADERS))],
+                        [bronze_column_name(h) for h in PROVIDER_HEADERS], reject=F.col("_short"))
+    loader.load(parse_provider_lines(read_table(spark, folder, "provider_landing")))
+    return loader.read()
+
+
+def silver_staffing(bronze: DataFrame) -> DataFrame:
+    """Typed staffing, one current row per nursing home and day.
+
+    Provider numbers regain lost leading zeros first, so a correction meets
+    the row it corrects. The latest load of a day stands whole, its NULLs
+    included. Text that is no plain number becomes NULL; a work date that does
+    not parse fails the job.
+    """
+    numbers = {"mdscensus": "bigint"} | {c: "decimal(10,2)" for c in STAFFING_COLUMNS if c.startswith("hrs_")}
+    padded = F.when(F.length("provnum") < 6, F.lpad("provnum", 6, "0")).otherwise(F.col("provnum"))
+    typed = bronze.withColumn("provnum", padded).withColumn("workdate", strict_date("workdate", "yyyyMMdd"))
+    latest = latest_per_key(typed, ["provnum", "workdate"],
+                            [F.desc("_ingested_at"), F.desc("_src_file_name"), F.desc("_src_row_number")])
+    return latest.select(*[F.round(plain_number(F.col(c)), 0 if numbers[c] == "bigint" else 2).cast(numbers[c]).alias(c)
+                           if c in numbers else F.col(c) for c in STAFFING_COLUMNS], *LINEAGE_OUT)
+
+
+def staffing_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed staffing table, written from the bronze one."""
+    return write_table(silver_staffing(staffing_bronze_load(spark, folder)), f"{run_folder(spark, 'staffing')}/silver")
 
 
 def staffing_freshness_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -32,13 +33,17 @@ def get_session(master: str | None = None, app_name: str = "strata",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables, streaming checkpoints and cut lineage.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset (a
-    local test session) is a fresh private folder created and registered.
+    It is the cluster's ``spark.checkpoint.dir``. Only a local session may leave
+    that unset; it gets a fresh private folder. On a cluster such a folder would
+    lie on one machine's own disk, so the setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"spark.checkpoint.dir must name a shared folder when running on {master}")
         root = tempfile.mkdtemp(prefix="strata-")
         spark.sparkContext.setCheckpointDir(root)
     if root.startswith("file:"):

@@ -11,9 +11,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def table_stream(spark: SparkSession, folder: str, name: str):
-    """The same table read as a file stream: files land in ``folder`` and
-    only those named like the table are picked up, each exactly once."""
+    """The same table read as a stream of its files, each taken exactly once.
+
+    The table may be one file or a folder of parts: the name is given as a
+    pattern, under which Spark lists either.
+    """
     schema = read_table(spark, folder, name).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(folder))
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
