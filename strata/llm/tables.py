@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -29,21 +30,23 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def collection_off() -> Iterator[None]:
+    """No cyclic garbage collection: batches hold many short strings and no cycles, which it would scan in vain."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def map_batches(df: DataFrame, fn: Callable[..., pa.RecordBatch], schema: str | StructType,
                 prepare: Callable[[], Any] | None = None) -> DataFrame:
-    """Apply ``fn`` to each Arrow batch of ``df``; with ``prepare``, also to its result, made once per task.
-
-    Batches hold many short strings and no reference cycles, so cyclic garbage
-    collection, which would scan them again and again, is off while they are
-    worked on.
-    """
+    """Apply ``fn`` to each Arrow batch of ``df``; with ``prepare``, also to its result, made once per task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gc.disable()
-        try:
+        with collection_off():
             held = () if prepare is None else (prepare(),)
             for batch in batches:
                 yield fn(batch, *held)
-        finally:
-            gc.enable()
 
     return df.mapInArrow(run, schema)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from strata.llm.tables import read_table
+from strata.llm.tables import collection_off, read_table
 from strata.session import run_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -32,7 +32,7 @@ END_ID = 1
 #: Ids after which a shard is closed; a longer document has a shard of its own.
 SHARD_IDS = 1 << 18
 #: Distinct words a worker remembers before it starts anew; this bounds its memory, not its input.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 600_000
 KEYS_PER_BUCKET = 2
 SHIFTS_AT_ONCE = 64
 
@@ -202,16 +202,17 @@ def write_token_store(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = _word_ids(vocabulary, dtype).encode, np.array([end_id], dtype).tobytes()
         part, start, held, ids, documents = TaskContext.get().partitionId(), 0, 0, [], []
-        for batch in batches:
-            for key, text in zip(*batch.columns):
-                documents.append(encode(text.as_py() or "") + end)
-                ids.append(key.as_py())
-                held += len(documents[-1]) // width
-                if held >= SHARD_IDS:
-                    yield pa.RecordBatch.from_pylist([_shard(part, start, ids, documents, width)], schema)
-                    start, held, ids, documents = start + held, 0, [], []
-        if ids:
-            yield pa.RecordBatch.from_pylist([_shard(part, start, ids, documents, width)], schema)
+        with collection_off():
+            for batch in batches:
+                for key, text in zip(*batch.columns):
+                    documents.append(encode(text.as_py() or "") + end)
+                    ids.append(key.as_py())
+                    held += len(documents[-1]) // width
+                    if held >= SHARD_IDS:
+                        yield pa.RecordBatch.from_pylist([_shard(part, start, ids, documents, width)], schema)
+                        start, held, ids, documents = start + held, 0, [], []
+            if ids:
+                yield pa.RecordBatch.from_pylist([_shard(part, start, ids, documents, width)], schema)
 
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     ordered = source.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
