@@ -27,6 +27,7 @@ SHORTEST_PASSAGE = 120
 
 _GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256, dtype=np.uint16)
 _LAST = (1 << 63) - 1
+_PLACES = 10 ** 12  # more than the bytes of any text, so that id and start make one number
 
 
 def chunk_ends(data: bytes) -> list[int]:
@@ -91,16 +92,17 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     ``text`` lacks the passages whose chunks occur earlier, in a document with a
     smaller id or before in the same one; ``n_removed`` counts their characters
     and ``first_doc_ids`` names the documents that keep them. Rows that repeat
-    both id and text count as one occurrence. Null texts stay null; documents
-    with a null id come last, and are not named.
+    an id count as one document. Null texts stay null; documents with a null id
+    come last, and are not named.
     """
     rows = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).cast("string").alias("text"))
-    place = F.struct(F.coalesce("doc_id", F.lit(_LAST)).alias("id"), "row_key", "start")
+    place = F.coalesce("doc_id", F.lit(_LAST)).cast("decimal(20,0)") * F.lit(_PLACES).cast("decimal(13,0)") + F.col("start")
     first = chunks(rows).groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    first = stored(first.where("first != last").select("digest", "first"), "repeated_text")
-    later = chunks(rows).join(first, "digest").where(place != F.col("first"))
-    by_row = later.select("row_key", F.struct("start", "end", F.col("first.id").alias("first_id")).alias("chunk")).distinct()
+    first = stored(first.where("first < last").select("digest", "first"), "repeated_text")
+    later = chunks(rows).join(first, "digest").where(place > F.col("first"))
+    first_id = F.expr(f"(first - pmod(first, {_PLACES})) div {_PLACES}").alias("first_id")
+    by_row = later.select("row_key", F.struct("start", "end", first_id).alias("chunk")).distinct()
     found = stored(by_row.groupBy("row_key").agg(F.collect_list("chunk").alias("found")), "repeated_text")
 
     def fn(batch: pa.RecordBatch) -> pa.RecordBatch:
