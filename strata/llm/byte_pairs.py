@@ -221,7 +221,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     bytes_of = {i: token for token, i in ranks.items()}
 
     def fn(batch: pa.RecordBatch) -> pa.RecordBatch:
-        decoded = [b"".join(map(bytes_of.__getitem__, ids.values.to_pylist())) for ids in batch.column(1)]
+        decoded = [b"".join(map(bytes_of.__getitem__, ids.values.to_numpy().tolist())) for ids in batch.column(1)]
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return map_batches(encoded.select("doc_id", "ids"), fn, "doc_id long, ids array<int>, decoded binary")
