@@ -280,10 +280,11 @@ def train_tagger(texts: list[str]) -> Tagger:
 
 def training_texts(docs: DataFrame, id_col: str, text_col: str) -> list[str]:
     """At most TRAIN_DOCS texts with a digit or @, cut to their surroundings, in the order of a hash of the id."""
-    near = F.concat_ws("\n", F.regexp_extract_all(F.col(text_col), F.lit(r"(?s).{0,40}[0-9@].{0,80}"), F.lit(0)))
     rows = docs.where(F.col(text_col).rlike("[0-9@]")).select(
-        F.xxhash64(F.col(id_col), F.lit(2)).alias("place"), F.substring(near, 1, 2000).alias("text"))
-    return [r["text"] for r in rows.orderBy("place", "text").limit(TRAIN_DOCS).collect()]
+        F.xxhash64(F.col(id_col), F.lit(2)).alias("place"), F.col(text_col).alias("text"))
+    near = F.concat_ws("\n", F.regexp_extract_all("text", F.lit(r"(?s).{0,40}[0-9@].{0,80}"), F.lit(0)))
+    first = rows.orderBy("place", "text").limit(TRAIN_DOCS)  # only these are searched for surroundings
+    return [r["text"] for r in first.select(F.substring(near, 1, 2000).alias("text")).collect()]
 
 
 def _stands_alone(text: str, span: Span) -> bool:

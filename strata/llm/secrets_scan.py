@@ -197,11 +197,11 @@ def train_tagger(texts: list[str]) -> SecretTagger | None:
 
 def training_texts(docs: DataFrame, id_col: str, text_col: str) -> list[str]:
     """At most TRAIN_DOCS texts with a candidate, cut to the lines around it, in the order of a hash of the id."""
-    near = F.concat_ws("\n", F.regexp_extract_all(
-        F.col(text_col), F.lit(r".{0,80}[A-Za-z+/_.-]{0,16}[0-9][A-Za-z0-9+/_.-]{4,}.{0,40}"), F.lit(0)))
     rows = docs.where(F.col(text_col).rlike("[0-9][A-Za-z0-9+/_.-]{4,}")).select(
-        F.xxhash64(F.col(id_col), F.lit(3)).alias("place"), F.substring(near, 1, 2000).alias("text"))
-    return [r["text"] for r in rows.orderBy("place", "text").limit(TRAIN_DOCS).collect()]
+        F.xxhash64(F.col(id_col), F.lit(3)).alias("place"), F.col(text_col).alias("text"))
+    near = F.concat_ws("\n", F.regexp_extract_all("text", F.lit(r"[^0-9\n]{0,80}+[0-9].{0,60}"), F.lit(0)))
+    first = rows.orderBy("place", "text").limit(TRAIN_DOCS)  # only these are searched for lines
+    return [r["text"] for r in first.select(F.substring(near, 1, 2000).alias("text")).collect()]
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
