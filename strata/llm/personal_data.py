@@ -22,7 +22,7 @@ from strata.llm.crf import Adam, best_tags, gradients
 from strata.llm.spans import (
     SPANS_SQL, Span, apart_from, as_arrow, masked, ordered, span_count, span_text,
 )
-from strata.llm.tables import map_batches, read_table
+from strata.llm.tables import map_batches, read_table, sampled
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -280,11 +280,11 @@ def train_tagger(texts: list[str]) -> Tagger:
 
 def training_texts(docs: DataFrame, id_col: str, text_col: str) -> list[str]:
     """At most TRAIN_DOCS texts with a digit or @, cut to their surroundings, in the order of a hash of the id."""
-    rows = docs.where(F.col(text_col).rlike("[0-9@]")).select(
-        F.xxhash64(F.col(id_col), F.lit(2)).alias("place"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    first = sampled(docs, "id", F.col("text").rlike("[0-9@]"), TRAIN_DOCS, 2)
     near = F.concat_ws("\n", F.regexp_extract_all("text", F.lit(r"(?s).{0,40}[0-9@].{0,80}"), F.lit(0)))
-    first = rows.orderBy("place", "text").limit(TRAIN_DOCS)  # only these are searched for surroundings
-    return [r["text"] for r in first.select(F.substring(near, 1, 2000).alias("text")).collect()]
+    rows = first.select("place", F.substring(near, 1, 2000).alias("text")).collect()
+    return [r["text"] for r in sorted(rows)]
 
 
 def _stands_alone(text: str, span: Span) -> bool:

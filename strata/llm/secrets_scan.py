@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.crf import Adam, best_tags, gradients
 from strata.llm.spans import SPANS_SQL, Span, apart_from, as_arrow, ordered, span_count, span_text
-from strata.llm.tables import map_batches, read_table
+from strata.llm.tables import map_batches, read_table, sampled
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "secret")  # the last is what the tagger adds
@@ -197,11 +197,11 @@ def train_tagger(texts: list[str]) -> SecretTagger | None:
 
 def training_texts(docs: DataFrame, id_col: str, text_col: str) -> list[str]:
     """At most TRAIN_DOCS texts with a candidate, cut to the lines around it, in the order of a hash of the id."""
-    rows = docs.where(F.col(text_col).rlike("[0-9][A-Za-z0-9+/_.-]{4,}")).select(
-        F.xxhash64(F.col(id_col), F.lit(3)).alias("place"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    first = sampled(docs, "id", F.col("text").rlike("[0-9][A-Za-z0-9+/_.-]{4,}"), TRAIN_DOCS, 3)
     near = F.concat_ws("\n", F.regexp_extract_all("text", F.lit(r"[^0-9\n]{0,80}+[0-9].{0,60}"), F.lit(0)))
-    first = rows.orderBy("place", "text").limit(TRAIN_DOCS)  # only these are searched for lines
-    return [r["text"] for r in first.select(F.substring(near, 1, 2000).alias("text")).collect()]
+    rows = first.select("place", F.substring(near, 1, 2000).alias("text")).collect()
+    return [r["text"] for r in sorted(rows)]
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

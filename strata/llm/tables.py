@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.session import run_folder
@@ -30,6 +31,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled(docs: DataFrame, id_col: str, wanted: Column, count: int, seed: int) -> DataFrame:
+    """At most ``count`` rows of ``docs`` for which ``wanted`` holds: those with the least hash of their id, as ``place``.
+
+    The hashes alone are ranked first, so only the chosen rows' texts are moved.
+    """
+    placed = docs.withColumn("place", F.xxhash64(F.col(id_col), F.lit(seed))).where(wanted)
+    last = placed.select("place").orderBy("place").limit(count).agg(F.max("place")).first()[0]
+    return placed.where(F.col("place") <= F.lit(last)).limit(count)
+
+
 @contextmanager
 def collection_off() -> Iterator[None]:
     """No cyclic garbage collection: batches hold many short strings and no cycles, which it would scan in vain."""
