@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import run_folder
+from strata.sources.sinks import write_table
+
 
 def take_exactly(df: DataFrame, m: int) -> DataFrame:
     """Any ``m`` rows of ``df`` (all when it has fewer), chosen in parallel.
@@ -31,10 +34,21 @@ def take_exactly(df: DataFrame, m: int) -> DataFrame:
 
 
 def _value_counts_desc(df: DataFrame, col: str) -> DataFrame:
-    """Per distinct non-NULL value: its rows and the rows strictly above it."""
-    g = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.orderBy(F.col(col).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return g.withColumn("_above", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
+    """Per distinct non-NULL value: its rows and the rows strictly above it.
+
+    The values are dealt into ranges, stored so that the ranges stay as they
+    are, and counted within each; only one total per range is summed in one task.
+    """
+    counts = (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_cnt"))
+              .repartitionByRange(F.col(col).desc()).withColumn("_range", F.spark_partition_id()))
+    counts = write_table(counts, f"{run_folder(df.sparkSession, 'ranking')}/value_counts")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.groupBy("_range").agg(F.sum("_cnt").alias("_total"))
+               .select("_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset")))
+    higher = Window.partitionBy("_range").orderBy(F.col(col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (counts.withColumn("_within", F.coalesce(F.sum("_cnt").over(higher), F.lit(0)))
+            .join(offsets, "_range")
+            .select(col, "_cnt", (F.col("_offset") + F.col("_within")).alias("_above")))
 
 
 def top_fraction_bucket(df: DataFrame, col: str, buckets: int = 10) -> DataFrame:
