@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import date_key, run_clock
@@ -378,6 +378,33 @@ def retail_star_build(spark: SparkSession, folder: str) -> DataFrame:
     return report.unionByName(gold_checks(built["date_dim"], built["store_dim"], built["fact"]))
 
 
+def year_over_year(fact: DataFrame, store_dim: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """Per store and week: sales of all departments against the week 364 days before.
+
+    The fact is summed before it meets the dimensions. The earlier week is
+    looked up by its date, so gaps do not shift the comparison. Fact rows with
+    a NULL key do not count; growth needs earlier sales above 0.
+    """
+    weekly = (fact.dropna(subset=list(FACT_KEYS)).groupBy("store_id", "date_id")
+              .agg(F.count(F.lit(1)).alias("departments"),
+                   F.sum("store_weekly_sales").cast("decimal(38,0)").alias("sales")))
+    types = store_dim.groupBy("store_id").agg(F.max("store_type").alias("store_type"))
+    a_year_ago = (Window.partitionBy("store_id").orderBy(F.unix_date("report_date")).rangeBetween(-364, -364))
+    before = F.col("sales_year_ago")
+    return (weekly.join(date_dim.select("date_id", "report_date", "is_holiday"), "date_id")
+            .join(types, "store_id", "left")
+            .withColumn("sales_year_ago", F.max("sales").over(a_year_ago))
+            .select("store_id", "report_date", "store_type", "is_holiday", "departments", "sales", "sales_year_ago",
+                    F.when(before > 0, (F.col("sales") - before).cast("double") / before.cast("double")).alias("growth")))
+
+
+def retail_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly sales per store against the year before, read from a freshly built star schema."""
+    wh = RetailWarehouse(spark, run_folder(spark, "retail"))
+    built = wh.run(*_raw(spark, folder), run_clock(AS_OF))
+    return year_over_year(built["fact"], built["store_dim"], built["date_dim"])
+
+
 def high_water_appends(sales: DataFrame, run_col: str = "loaded_at") -> DataFrame:
     """Rows a high-water append job admits when run once per ``run_col`` value in order.
 

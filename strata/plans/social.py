@@ -12,12 +12,15 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from strata.functions.dates import run_clock
 from strata.functions.text import normalize_text
 from strata.operators.aggregate import degree_counts, duplicate_text_counts
 from strata.operators.relational import top_k
+from strata.session import run_folder
 from strata.sources.landing import read_table
+from strata.sources.sinks import insert_rows
 
 AS_OF = "2026-04-01 00:00:00"
 WINDOW_DAYS = 7
@@ -34,6 +37,9 @@ BOTLIKE_SCORE = 0.60
 MIN_AUTHOR_COMMENTS = 20
 TOP_AUTHORS = 50
 
+ACTIVITY_LOG = (StructType().add("activity", StringType()).add("actor_id", LongType())
+                .add("object_id", LongType()).add("activity_time", TimestampNTZType()))
+
 
 def _shift(as_of: str, **delta) -> Column:
     t = dt.datetime.fromisoformat(as_of) - dt.timedelta(**delta)
@@ -195,3 +201,19 @@ def active_user_union(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_comment_text_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per commenter over all comments: rows, distinct normalized texts, repeats."""
     return duplicate_text_counts(read_table(spark, folder, "comments"), ["user_id"], "text")
+
+
+def social_activity_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sign-up, follow, post and comment in one typed table.
+
+    Rows are inserted as they are, repeats and unknown references included; a
+    missing time becomes the load time.
+    """
+    path = f"{run_folder(spark, 'social')}/activity_log"
+    sources = {"users": ("signup", "user_id", None), "follows": ("follow", "follower_id", "followee_id"),
+               "posts": ("post", "user_id", "post_id"), "comments": ("comment", "user_id", "comment_id")}
+    for table, (activity, actor, target) in sources.items():
+        rows = read_table(spark, folder, table).select(
+            F.lit(activity), actor, F.col(target) if target else F.lit(None), "created_at")
+        insert_rows(rows, path, ACTIVITY_LOG, {"activity_time": run_clock(AS_OF)})
+    return spark.read.schema(ACTIVITY_LOG).parquet(path)

@@ -187,8 +187,7 @@ def silver_staffing(bronze: DataFrame) -> DataFrame:
     not parse fails the job.
     """
     numbers = {"mdscensus": "bigint"} | {c: "decimal(10,2)" for c in STAFFING_COLUMNS if c.startswith("hrs_")}
-    padded = F.when(F.length("provnum") < 6, F.lpad("provnum", 6, "0")).otherwise(F.col("provnum"))
-    typed = bronze.withColumn("provnum", padded).withColumn("workdate", strict_date("workdate", "yyyyMMdd"))
+    typed = bronze.withColumn("provnum", _six_digits("provnum")).withColumn("workdate", strict_date("workdate", "yyyyMMdd"))
     latest = latest_per_key(typed, ["provnum", "workdate"],
                             [F.desc("_ingested_at"), F.desc("_src_file_name"), F.desc("_src_row_number")])
     return latest.select(*[F.round(plain_number(F.col(c)), 0 if numbers[c] == "bigint" else 2).cast(numbers[c]).alias(c)
@@ -200,6 +199,40 @@ def staffing_silver(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(silver_staffing(staffing_bronze_load(spark, folder)), f"{run_folder(spark, 'staffing')}/silver")
 
 
+def _six_digits(number: str) -> Column:
+    """A provider number with its lost leading zeros."""
+    return F.when(F.length(number) < 6, F.lpad(number, 6, "0")).otherwise(F.col(number))
+
+
+def staffing_levels(silver: DataFrame, providers: DataFrame) -> DataFrame:
+    """Nurse hours per resident day for each nursing home and quarter, with the home's latest details.
+
+    Only days with a census and all eight totals count. A home without
+    provider information stays, with these details NULL.
+    """
+    number, name, owner, fines = (bronze_column_name(PROVIDER_HEADERS[i]) for i in (0, 1, 9, 11))
+    totals = [f"hrs_{role}" for role in ROLES]
+    levels = (silver.dropna(subset=["mdscensus", *totals])
+              .groupBy("provnum", F.concat(F.year("workdate"), F.lit("Q"), F.quarter("workdate")).alias("quarter"))
+              .agg(F.count(F.lit(1)).alias("days"), F.sum("mdscensus").alias("resident_days"),
+                   F.sum(sum((F.col(c) for c in totals[1:]), F.col(totals[0]))).cast("decimal(20,2)").alias("nurse_hours")))
+    known = providers.select(F.col(f"`{number}`").alias("ccn"), F.col(f"`{name}`").alias("provider_name"),
+                             F.col(f"`{owner}`").alias("ownership_type"), F.col(f"`{fines}`").alias("fines"), *LINEAGE_OUT)
+    latest = latest_per_key(known.withColumn("provnum", _six_digits("ccn")), ["provnum"],
+                            [F.desc("_ingested_at"), F.desc("_src_file_name"), F.desc("_src_row_number")])
+    per_day = F.col("nurse_hours").cast("double") / F.nullif(F.col("resident_days"), F.lit(0)).cast("double")
+    return (levels.join(latest, "provnum", "left")
+            .select("provnum", "quarter", "provider_name", "ownership_type",
+                    F.when(F.col("fines").rlike("^[+-]?[0-9]+$"), F.col("fines").try_cast("bigint")).alias("number_of_fines"),
+                    "days", "resident_days", "nurse_hours", per_day.alias("hours_per_resident_day")))
+
+
+def provider_staffing_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Load staffing and provider files, type the staffing, and store the levels per nursing home and quarter."""
+    levels = staffing_levels(staffing_silver(spark, folder), provider_bronze_load(spark, folder))
+    return write_table(levels, f"{run_folder(spark, 'staffing')}/levels")
+
+
 def staffing_freshness_check(spark: SparkSession, folder: str) -> DataFrame:
     return Q.freshness(read_table(spark, folder, "staffing_raw"), "ingested_at",
                        run_clock(FRESHNESS_AS_OF))

@@ -9,7 +9,11 @@ version, so a failed run leaves the previous state intact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -41,6 +45,26 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def insert_rows(df: DataFrame, path: str, schema: StructType, defaults: Mapping[str, Column] | None = None) -> None:
+    """Append ``df`` to the table at ``path``, binding columns by position.
+
+    Each column is cast to the type that ``schema`` has in its place; a value
+    that does not fit fails the job. Columns of ``schema`` beyond those of
+    ``df`` are omitted ones. An omitted or NULL value takes the column's
+    default, or stays NULL where it has none.
+    """
+    if len(df.columns) > len(schema):
+        raise ValueError(f"{len(df.columns)} columns do not fit a table of {len(schema)}")
+    given = df.toDF(*(f"_{i}" for i in range(len(df.columns))))
+    cols = []
+    for i, field in enumerate(schema):
+        value = F.col(f"_{i}") if i < len(df.columns) else F.lit(None)
+        if defaults and field.name in defaults:
+            value = F.coalesce(value, defaults[field.name])
+        cols.append(value.cast(field.dataType).alias(field.name))
+    given.select(*cols).write.mode("append").parquet(path)
+
+
 def create_view(df: DataFrame, name: str) -> DataFrame:
     """A named query re-evaluated on each read."""
     df.createOrReplaceTempView(name)
