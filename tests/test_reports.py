@@ -1,10 +1,12 @@
 """Reports whose exact rows are open (ties, limits) checked by their properties."""
 
 import math
+from collections import defaultdict
 
 import duckdb
+import pytest
 
-from strata.plans import documents, hr
+from strata.plans import documents, hr, products
 
 
 def _annual(folder):
@@ -48,3 +50,63 @@ def test_top_k_sales_reports(spark, tiny):
     largest = documents.largest_purchase(spark, tiny).first()
     best = max(r.totalsales for r in documents.customer_sales(spark, tiny).collect() if r.totalsales is not None)
     assert largest.totalsales == best
+
+
+# Report, its keys, measure, ascending order, rows at most, and product if it is about one.
+COMPANY_REPORTS = [
+    (documents.top_companies_by_revenue, ["company"], "revenue", False, 3, None),
+    (documents.bottom_regions_by_units, ["region"], "units_sold", True, 2, None),
+    (documents.top_product_by_revenue, ["product"], "revenue", False, 1, None),
+    (documents.bottom_products_by_units, ["product"], "units_sold", True, 5, None),
+    (documents.product_units_by_region, ["region"], "units_sold", False, None, "laptop"),
+    (documents.weakest_product_markets, ["company", "region"], "revenue", True, 3, "smartphone"),
+]
+
+
+@pytest.fixture(scope="module")
+def company_rows(spark, tiny):
+    return documents.company_sales(spark, tiny).collect()
+
+
+@pytest.mark.parametrize("report, keys, measure, ascending, most, product", COMPANY_REPORTS,
+                         ids=[r[0].__name__ for r in COMPANY_REPORTS])
+def test_company_reports(spark, tiny, company_rows, report, keys, measure, ascending, most, product):
+    amounts = defaultdict(list)
+    for r in company_rows:
+        if product is None or r["product"] == product:
+            amounts[tuple(r[k] for k in keys)].append(r[measure])
+    totals = {k: math.fsum(known) if (known := [v for v in values if v is not None]) else None
+              for k, values in amounts.items()}
+    best = sorted(totals.values(), key=lambda v: (v is None, 0 if v is None else v if ascending else -v))[:most]
+    got = report(spark, tiny).collect()
+    assert got and [r[-1] for r in got] == pytest.approx(best)
+    assert [r[-1] for r in got] == pytest.approx([totals[tuple(r)[:-1]] for r in got])
+
+
+def test_cheapest_product_and_weakest_countries(spark, tiny):
+    sales = documents.customer_sales(spark, tiny).collect()
+    cheapest = documents.cheapest_product(spark, tiny).first()
+    assert cheapest.priceperunit == min(r.priceperunit for r in sales if r.priceperunit is not None)
+    totals = defaultdict(float)
+    for r in sales:
+        totals[r.country] += r.totalsales or 0
+    got = documents.bottom_countries_by_sales(spark, tiny).collect()
+    assert [r.total_sales for r in got] == pytest.approx(sorted(totals.values())[:5])
+
+
+def test_product_views_follow_the_history(spark, tiny):
+    history = products.product_history(spark, tiny).collect()
+    views = products.product_version_view(spark, tiny).collect()
+    current = products.product_current(spark, tiny).collect()
+    ends = {(r.product_id, r.valid_from): "9999-12-31 00:00:00" if r.valid_to is None else str(r.valid_to) for r in history}
+    assert {(r.product_id, r.vrsn_strt_dts): r.vrsn_end_dts for r in views} == ends and len(views) == len(history)
+    assert sorted(r.product_id for r in current) == sorted({r.product_id for r in history})
+
+
+def test_change_stream_ends_at_the_newest_rows(spark, tiny):
+    """Each product that was ever seen ends with its row from the last extract that changed or added it."""
+    newest = {}
+    for r in sorted(products.snapshots(products._files(spark, tiny)).collect(), key=lambda r: r.loaded_at):
+        newest[r.product_id] = tuple(r[c] for c in products.COLUMNS)
+    got = {r.product_id: tuple(r[c] for c in products.COLUMNS) for r in products.product_change_stream_apply(spark, tiny).collect()}
+    assert got == newest
