@@ -1,11 +1,13 @@
 """CSV loading with lineage, bronze naming, bad-row handling and the seed lookup."""
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.plans import staffing
 from strata.sources.files import (
     apply_null_tokens, bronze_column_name, read_csv_landed, read_csv_skip_bad,
 )
+from strata.sources.sinks import insert_rows
 
 
 def _write(path, text):
@@ -70,3 +72,13 @@ def test_bronze_load_skips_loaded_files(spark, tmp_path, tiny):
     assert loader.read().count() == n
     assert {r.status for r in again.collect()} == {"NO_FILES"}
     assert sum(r.rows_loaded for r in first.collect()) == n
+
+
+def test_insert_rows_by_position(spark, tmp_path):
+    schema = StructType.fromDDL("name string, amount long, day string")
+    path = str(tmp_path / "log")
+    insert_rows(spark.createDataFrame([("a", "1", None), ("b", None, "tue")], "x string, y string, z string"),
+                path, schema, {"day": F.lit("mon")})
+    insert_rows(spark.createDataFrame([(3,)], "other int"), path, schema, {"day": F.lit("mon")})
+    got = {tuple(r) for r in spark.read.schema(schema).parquet(path).collect()}
+    assert got == {("a", 1, "mon"), ("b", None, "tue"), ("3", None, "mon")}
