@@ -22,6 +22,14 @@ def _differs(cols: Sequence[str], a: str, b: str, transform=None) -> Column:
     return cond
 
 
+def changed_rows(history: DataFrame, batch: DataFrame, keys: Sequence[str], hash_cols: Sequence[str],
+                 end_col: str = "vrsn_end_date", hash_col: str = "row_hash") -> DataFrame:
+    """The batch rows, with their hash, that have no open version or differ from it."""
+    hashed = batch.withColumn(hash_col, row_hash(hash_cols))
+    open_rows = history.where(F.col(end_col).isNull()).select(*keys, hash_col)
+    return hashed.alias("b").join(open_rows.alias("o"), null_safe_equal([*keys, hash_col], "b", "o"), "left_anti")
+
+
 def scd2_hash_apply(history: DataFrame, batch: DataFrame, keys: Sequence[str],
                     hash_cols: Sequence[str], as_of: Column,
                     start_col: str = "vrsn_start_date", end_col: str = "vrsn_end_date",
@@ -35,9 +43,7 @@ def scd2_hash_apply(history: DataFrame, batch: DataFrame, keys: Sequence[str],
     inserting land in one write. Keys absent from the batch stay open. A NULL
     key part matches NULL, so such keys have one open version too.
     """
-    batch = batch.withColumn(hash_col, row_hash(hash_cols))
-    open_rows = history.where(F.col(end_col).isNull()).select(*keys, hash_col)
-    fresh = batch.alias("b").join(open_rows.alias("o"), null_safe_equal([*keys, hash_col], "b", "o"), "left_anti")
+    fresh = changed_rows(history, batch, keys, hash_cols, end_col, hash_col)
     changed_keys = fresh.select(*keys).withColumn("_changed", F.lit(True))
     closed = (history.alias("h").join(changed_keys.alias("c"), null_safe_equal(keys, "h", "c"), "left")
               .select("h.*", "c._changed")

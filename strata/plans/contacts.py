@@ -18,7 +18,7 @@ from strata.operators.history import scd2_replay
 from strata.operators.relational import latest_per_key
 from strata.session import run_folder
 from strata.sources.landing import read_table, table_stream
-from strata.sources.sinks import create_view, write_table
+from strata.sources.sinks import create_view, hashed_part, write_table
 from strata.streaming.jobs import FileOnceIngest, VersionedMerge
 
 AS_OF = "2026-01-01 00:00:00"
@@ -120,7 +120,7 @@ def contact_scd1_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table after merging the ingested contact stream (SCD1)."""
     root = run_folder(spark, "contacts")
     ingest = _ingest(spark, folder, root)
-    merge = VersionedMerge(spark, f"{root}/customer", scd1_merge)
+    merge = VersionedMerge(spark, f"{root}/customer", scd1_merge, hashed_part(*KEY))
     arrived = ingest.read_stream()
     if arrived is None:
         merge.seed(scd1_merge(None, ingest.read()))

@@ -19,14 +19,14 @@ from strata.functions.parsing import (
 )
 from strata.operators import quality as Q
 from strata.operators.aggregate import any_true
-from strata.operators.history import scd2_hash_apply
+from strata.operators.history import changed_rows, scd2_hash_apply
 from strata.operators.incremental import (
     high_water_filter, high_water_mark, merge_upsert, running_high_water,
 )
 from strata.operators.relational import latest_per_key
 from strata.session import run_folder
 from strata.sources.landing import read_table
-from strata.sources.sinks import VersionedTable, path_exists, write_table
+from strata.sources.sinks import PartedTable, VersionedTable, path_exists, write_table
 
 # Run times of the standard builds.
 AS_OF = "2026-06-01 00:00:00"
@@ -147,30 +147,26 @@ def upsert_store_dim(target: DataFrame | None, sales: DataFrame, stores: DataFra
 # ---------------------------------------------------------------- gold: fact
 
 
-def fact_batch(sales: DataFrame, stores: DataFrame, features: DataFrame,
-               dates: DataFrame) -> DataFrame:
+def fact_batch(sales: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
     """One row per (date_id, store_id, dept_id) with the eleven tracked measures.
 
     Sales, features and stores are each reduced to their newest line per
-    business key. Sales are deduplicated within (store, date) partitions so
-    the following join with features on (store, date) reuses that
-    partitioning. Stores and dates are dimension tables with one row per
-    store or day; adaptive execution broadcasts them once their shuffled size
-    is measured under the broadcast threshold and keeps the shuffle join
-    otherwise. A sale needs a known store and date; features are optional.
+    business key. Sales are shuffled once by (store, date), which serves both
+    their deduplication and the join with features. Stores come last: adaptive
+    execution broadcasts them if they measure small, and splits busy stores if
+    not. A sale needs a known store and a date, whose ``date_id`` follows from
+    the date itself; features are optional.
     """
-    s = latest_per_key(sales, ["store_id", "report_date", "department_id"], _newest_first())
+    dated = sales.where(F.col("report_date").isNotNull()).repartition("store_id", "report_date")
+    s = latest_per_key(dated, ["store_id", "report_date", "department_id"], _newest_first())
     f = latest_per_key(features, ["store_id", "report_date"], _newest_first())
     f = f.select("store_id", "report_date",
                  *[rounded_whole(plain_number(F.col(src).cast("string"))).alias(dst)
                    for dst, src in FEATURE_MEASURES.items()])
     st = latest_stores(stores).select("store_id", "store_size")
-    d = dates.select("date_id", "report_date")
-    joined = (s.join(st, "store_id", "inner")
-              .join(d, "report_date", "inner")
-              .join(f, ["store_id", "report_date"], "left"))
+    joined = s.join(f, ["store_id", "report_date"], "left").join(st, "store_id", "inner")
     return joined.select(
-        "date_id", "store_id", F.col("department_id").alias("dept_id"), "store_size",
+        date_key("report_date").alias("date_id"), "store_id", F.col("department_id").alias("dept_id"), "store_size",
         F.col("weekly_sales").cast("decimal(38,0)").alias("store_weekly_sales"),
         "fuel_price", "store_temperature", "unemployment", "cpi",
         "markdown1", "markdown2", "markdown3", "markdown4", "markdown5")
@@ -226,7 +222,8 @@ class RetailWarehouse:
 
     Bronze and silver are fully rebuilt on every run; the dimensions and the
     fact are versioned tables whose next state is computed from their last
-    committed one.
+    committed one. The fact is split by month, and a run rewrites only the
+    months in which a row is new or changed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -234,7 +231,7 @@ class RetailWarehouse:
         self.root = root.rstrip("/")
         self.date_dim = VersionedTable(spark, f"{self.root}/gold/date_dim")
         self.store_dim = VersionedTable(spark, f"{self.root}/gold/store_dim")
-        self.fact = VersionedTable(spark, f"{self.root}/gold/weekly_fact")
+        self.fact = PartedTable(spark, f"{self.root}/gold/weekly_fact", F.expr("date_id div 100"))
 
     def load_bronze(self, sales_raw: DataFrame, stores_raw: DataFrame | None = None,
                     features_raw: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -260,9 +257,16 @@ class RetailWarehouse:
         return self.store_dim.commit(
             upsert_store_dim(self.store_dim.read(), silver["sales"], silver["stores"], as_of))
 
-    def build_fact(self, silver: dict[str, DataFrame], dates: DataFrame, as_of: Column) -> DataFrame:
-        batch = fact_batch(silver["sales"], silver["stores"], silver["features"], dates)
-        return self.fact.commit(apply_fact_run(self.fact.read(), batch, as_of))
+    def build_fact(self, silver: dict[str, DataFrame], as_of: Column) -> DataFrame:
+        batch = fact_batch(silver["sales"], silver["stores"], silver["features"])
+        history = self.fact.read()
+        if history is None:
+            return self.fact.commit(apply_fact_run(None, batch, as_of))
+        fresh = write_table(changed_rows(history, batch, FACT_KEYS, FACT_HASH_COLUMNS), f"{self.root}/gold/changed_facts")
+        months = self.fact.parts_of(fresh)
+        if not months:
+            return history
+        return self.fact.commit(apply_fact_run(self.fact.read(parts=months), fresh, as_of), parts=months)
 
     def run(self, sales_raw: DataFrame, stores_raw: DataFrame, features_raw: DataFrame,
             as_of: Column) -> dict[str, DataFrame]:
@@ -272,7 +276,7 @@ class RetailWarehouse:
         dims = _concurrently({"dates": lambda: self.build_date_dim(silver, as_of),
                               "stores": lambda: self.build_store_dim(silver, as_of)})
         dates, stores = dims["dates"], dims["stores"]
-        fact = self.build_fact(silver, dates, as_of)
+        fact = self.build_fact(silver, as_of)
         return {"silver_sales": silver["sales"], "date_dim": dates,
                 "store_dim": stores, "fact": fact}
 

@@ -20,7 +20,7 @@ from strata.operators.aggregate import degree_counts, duplicate_text_counts
 from strata.operators.relational import top_k
 from strata.session import run_folder
 from strata.sources.landing import read_table
-from strata.sources.sinks import insert_rows
+from strata.sources.sinks import insert_rows, write_table
 
 AS_OF = "2026-04-01 00:00:00"
 WINDOW_DAYS = 7
@@ -161,7 +161,9 @@ def bot_score(spark: SparkSession, folder: str) -> DataFrame:
 def bot_target_ranking(spark: SparkSession, folder: str) -> DataFrame:
     users, follows, posts, comments = _tables(spark, folder, "users", "follows", "posts", "comments")
     scores = score_commenters(commenter_features_from(users, follows, comments, AS_OF))
-    return rank_targets(users, follows, posts, comments, scores, AS_OF)
+    # Read from a table, the scores are a plain side of their join, so that a busy commenter's rows can be split.
+    flags = write_table(scores.select("commenter_id", "is_botlike"), f"{run_folder(spark, 'social')}/commenter_flags")
+    return rank_targets(users, follows, posts, comments, flags, AS_OF)
 
 
 def social_orphan_check(spark: SparkSession, folder: str) -> DataFrame:
