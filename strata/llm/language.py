@@ -9,6 +9,7 @@ sample's length, wins.
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
@@ -60,47 +61,72 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+def interleaved(automata: Sequence[list[dict[int, int]]], width: int) -> tuple[list[list[int]], np.ndarray, np.ndarray]:
+    """The transitions of all automata in one pair of arrays, whose size grows with their number alone.
+
+    Each state gets a place of its own, so that its transition on symbol ``s``
+    lies at place + s, where ``owner`` holds the state's place and ``to`` the next
+    state's. Rows are laid into the holes of others, those of most transitions first.
+    """
+    states = sorted(((a, k) for a, moves in enumerate(automata) for k in range(len(moves))), key=lambda s: -len(automata[s[0]][s[1]]))
+    places = [[0] * len(moves) for moves in automata]
+    taken, used, start, single = bytearray(4 * width), set(), width, False
+    for a, k in states:
+        symbols = list(automata[a][k]) or [_END]
+        if len(symbols) == 1 and not single:
+            start, single = width, True
+        at = taken.find(0, start)
+        while at - symbols[0] in used or any(taken[at - symbols[0] + s] for s in symbols):
+            at = taken.find(0, at + 1)
+            if at + 2 * width > len(taken):
+                taken.extend(bytes(len(taken)))
+        start, place = at, at - symbols[0]
+        places[a][k] = place
+        used.add(place)
+        for s in symbols:
+            taken[place + s] = 1
+        if at + 3 * width > len(taken):
+            taken.extend(bytes(len(taken)))
+    size = max(used, default=0) + width
+    owner, to = np.full(size, -1, np.int32), np.zeros(size, np.int32)
+    for own, moves in zip(places, automata):
+        for place, to_of in zip(own, moves):
+            for s, k in to_of.items():
+                owner[place + s], to[place + s] = place, own[k]
+    return places, owner, to
+
+
 class CrossParser:
     """Counts the phrases of texts against the labelled samples of all languages at once."""
 
     def __init__(self, samples: Mapping[str, Sequence[str]]):
         letters = sorted({c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha()})
-        number = {c: i + 3 for i, c in enumerate(letters[:250])}
-        self.width = len(number) + 3
-        points = (chr(i) for i in range(1 << 16))
-        self.symbol_of = np.array([number.get(c.lower(), _RARE) if c.isalpha() else _GAP for c in points], np.uint8)
+        number = {c: i + 3 for i, c in enumerate(letters)}
+        width = len(number) + 3
+        points = map(chr, range(sys.maxunicode + 1))
+        self.symbol_of = np.array([number.get(c.lower()[0], _RARE) if c.isalpha() else _GAP for c in points], np.min_scalar_type(width))
         self.languages = sorted(samples)
-        tables, self.roots, weights, base = [], [], [], 0
+        automata, weights = [], []
         for language in self.languages:
             joined = []
             for text in samples[language]:
                 joined += self.symbols(text).tolist() + [_RARE]
-            table = self._table(suffix_automaton(joined), base)
-            self.roots.append(base << 1)
-            tables.append(table)
+            moves = suffix_automaton(joined)
+            automata.append([{s: to for s, to in to_of.items() if s != _RARE} for to_of in moves])
             weights.append(np.log2(len(joined) + 1))
-            base += len(table)
-        self.table = np.concatenate(tables) if tables else np.zeros(0, np.int32)
+        places, self.owner, self.to = interleaved(automata, width)
+        self.roots = np.array([own[0] for own in places], np.int32)
+        #: By language and symbol: where a new phrase that begins with the symbol stands.
+        self.begun = np.repeat(self.roots[:, None], width, axis=1)
+        for begun, own, moves in zip(self.begun, places, automata):
+            for s, to in moves[0].items():
+                begun[s] = own[to]
         self.weights = np.array(weights)
 
-    def _table(self, moves: list[dict[int, int]], base: int) -> np.ndarray:
-        """By state and symbol: the next state's row, doubled, plus 1 where a phrase ends."""
-        root = np.full(self.width, base << 1 | 1, dtype=np.int32)
-        for s, to in moves[0].items():
-            root[s] = (base + to * self.width) << 1 | 1
-        table = np.tile(root, (len(moves), 1))
-        for state, to_of in enumerate(moves):
-            for s, to in to_of.items():
-                if s != _RARE:
-                    table[state, s] = (base + to * self.width) << 1
-            table[state, _RARE] = base << 1 | 1
-            table[state, _END] = (base + state * self.width) << 1
-        return table.reshape(-1)
-
     def symbols(self, text: str) -> np.ndarray:
         """Letters as numbers, case ignored; each run of other characters as one gap."""
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-        out = self.symbol_of[np.minimum(points, 0xFFFF)]
+        out = self.symbol_of[points]
         gap = out == _GAP
         return np.delete(out, np.flatnonzero(gap[1:] & gap[:-1]) + 1)
 
@@ -110,7 +136,7 @@ class CrossParser:
         for i, text in enumerate(texts):
             s = self.symbols(text)
             blocks = -(-len(s) // BLOCK)
-            padded = np.zeros(blocks * BLOCK, np.uint8)
+            padded = np.zeros(blocks * BLOCK, s.dtype)
             padded[:len(s)] = s
             rows.append(padded.reshape(blocks, BLOCK))
             owner.append(np.full(blocks, i))
@@ -123,14 +149,14 @@ class CrossParser:
 
     def _parse(self, lanes: np.ndarray) -> np.ndarray:
         steps = np.ascontiguousarray(lanes.T).astype(np.int32)
-        at = np.repeat(np.array(self.roots, np.int32)[:, None], lanes.shape[0], axis=1)
+        at = np.repeat(self.roots[:, None], lanes.shape[0], axis=1)
         ended = np.zeros(at.shape, np.int32)
         for symbols in steps:
-            at >>= 1
-            at += symbols
-            at = self.table.take(at)
-            ended += at & 1
-        return (ended + 1).T
+            place = at + symbols
+            missed = self.owner.take(place) != at
+            at = np.where(missed, self.begun.take(symbols, axis=1), self.to.take(place))
+            ended += missed
+        return (ended + 1 - (steps == _END).sum(axis=0)).T  # padding is never matched
 
     def classify(self, texts: list[str]) -> list[tuple[str, float]]:
         """The language of each text and how far it leads: 1 less the ratio of its cost to the next one's."""

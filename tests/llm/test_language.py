@@ -1,4 +1,5 @@
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -27,6 +28,20 @@ def test_phrases_are_longest_matches():
     assert parser.phrases(["abcaabdcab"]).tolist() == [[3, 11]]
 
 
+def test_every_letter_of_the_samples_counts():
+    """Texts of made-up words in scripts of many letters, one of them above U+FFFF."""
+    draw = random.Random(3)
+    starts = {"han": 0x4E00, "hangul": 0xAC00, "rare han": 0x20000}
+    words = {name: ["".join(map(chr, range(at + 3 * i, at + 3 * i + 3))) for i in range(100)] for name, at in starts.items()}
+
+    def text(name, n):
+        return "".join(draw.choice(words[name]) for _ in range(n))
+
+    parser = CrossParser({name: [text(name, 150) for _ in range(n)] for name, n in (("han", 4), ("hangul", 12), ("rare han", 8))})
+    for name in starts:
+        assert {lang for lang, _ in parser.classify([text(name, 30) for _ in range(20)])} == {name}
+
+
 def test_odd_rows_and_empty_tables(docs, no_docs):
     found = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in predict_language(docs, learn_from(docs)).collect()}
     assert all(found[i][0] == ("xa", "yb")[i % 2] for i in range(60))
