@@ -178,8 +178,11 @@ def _parser(samples: tuple[tuple[str, tuple[str, ...]], ...]) -> CrossParser:
 
 
 def labelled_sample(docs: DataFrame, text_col: str, lang_col: str, order_col: str) -> dict[str, list[str]]:
-    """At most SAMPLE_DOCS texts per language, cut to SAMPLE_CHARS, in the order of a hash of ``order_col``."""
-    rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
+    """At most SAMPLE_DOCS texts per language, cut to SAMPLE_CHARS, in the order of a hash of ``order_col``.
+
+    The label ``und`` names no language, so its texts are no sample.
+    """
+    rows = docs.where((F.col(lang_col) != UNKNOWN) & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(lang_col).cast("string").alias("lang"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"),
         F.xxhash64(F.col(order_col), F.lit(1)).alias("place"))
     first = Window.partitionBy("lang").orderBy("place", "text")
@@ -189,9 +192,13 @@ def labelled_sample(docs: DataFrame, text_col: str, lang_col: str, order_col: st
     return {lang: [text for _, text in sorted(texts)] for lang, texts in sample.items()}
 
 
+def _has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def _classify(texts: list[str | None], parser: CrossParser) -> list[tuple[str, float]]:
     out = [(UNKNOWN, 0.0)] * len(texts)
-    known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
+    known = [i for i, t in enumerate(texts) if _has_letter(t)]
     for i, found in zip(known, parser.classify([texts[i] for i in known])):
         out[i] = found
     return out
@@ -221,12 +228,17 @@ def predict_language(docs: DataFrame, samples: dict[str, list[str]], id_col: str
 
 
 def in_known_language(docs: DataFrame, samples: dict[str, list[str]], text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text is predicted to be in a language, not ``und``."""
+    """The rows of ``docs`` whose text is in a language: all but null texts and those without a letter.
+
+    Without a labelled sample no language has a name, but texts with letters stay.
+    """
     held, place = _frozen(samples), docs.columns.index(text_col)
 
     def fn(batch: pa.RecordBatch, parser: CrossParser) -> pa.RecordBatch:
-        found = _classify(batch.column(place).to_pylist(), parser)
-        return batch.filter(pa.array([lang != UNKNOWN for lang, _ in found], pa.bool_()))
+        texts = batch.column(place).to_pylist()
+        if not parser.languages:
+            return batch.filter(pa.array(map(_has_letter, texts), pa.bool_()))
+        return batch.filter(pa.array([lang != UNKNOWN for lang, _ in _classify(texts, parser)], pa.bool_()))
 
     return map_batches(docs, fn, docs.schema, lambda: _parser(held))
 

@@ -42,6 +42,13 @@ def test_every_letter_of_the_samples_counts():
         assert {lang for lang, _ in parser.classify([text(name, 30) for _ in range(20)])} == {name}
 
 
+def test_lettered_texts_stay_without_a_labelled_sample(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    for source in (unlabelled, docs.withColumn("lang", F.lit("und"))):
+        kept = in_known_language(source, learn_from(source))
+        assert kept.count() == docs.count() - 4 and kept.where("doc_id between 100 and 103").count() == 0
+
+
 def test_odd_rows_and_empty_tables(docs, no_docs):
     found = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in predict_language(docs, learn_from(docs)).collect()}
     assert all(found[i][0] == ("xa", "yb")[i % 2] for i in range(60))
