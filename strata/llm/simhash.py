@@ -17,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.graph import component_labels
@@ -48,13 +48,18 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """(doc_id, bits): the fingerprint of every row as a signed 64-bit integer."""
+    """(doc_id, text_key, bits) of every row: a hash of its exact text, and its fingerprint as a signed 64-bit integer."""
     def fn(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bits = [text_fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["doc_id", "bits"])
+        bits = [text_fingerprint(t.as_py(), shingle_words) for t in batch.column(2)]
+        return pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(bits, pa.int64())], ["doc_id", "text_key", "bits"])
 
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return map_batches(source, fn, "doc_id long, bits long")
+    source = docs.select(*_row_key(id_col, text_col), F.col(text_col).cast("string").alias("text"))
+    return map_batches(source, fn, "doc_id long, text_key long, bits long")
+
+
+def _row_key(id_col: str, text_col: str) -> tuple[Column, Column]:
+    """What tells rows apart that share an id."""
+    return F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(F.col(text_col).cast("string")).alias("text_key")
 
 
 def segment_masks(max_bits: int) -> list[int]:
@@ -92,6 +97,19 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """(doc_id, text_key, bits, component_id, first_row) for every row; ``first_row`` is the least key of its group."""
+    prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "simhash")
+    distinct = stored(prints.groupBy("bits").agg(
+        F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("least_row")), "simhash")
+    labels = component_labels(linked_fingerprints(distinct, max_bits), "simhash")
+    grouped = distinct.join(labels, distinct["bits"] == labels["node"], "left").select(
+        "bits", "least_id", "least_row", F.coalesce("component", "bits").alias("component"))
+    smallest = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"), F.min("least_row").alias("first_row"))
+    by_bits = grouped.join(smallest, "component").select("bits", "component_id", "first_row")
+    return prints.join(by_bits, "bits")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """(doc_id, bits, component_id) for every row: its fingerprint and group.
@@ -102,22 +120,31 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     the smallest known id of their group, or null if it has none. An empty
     table gives an empty result.
     """
-    prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "simhash")
-    distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("least_id")), "simhash")
-    labels = component_labels(linked_fingerprints(distinct, max_bits), "simhash")
-    grouped = distinct.join(labels, distinct["bits"] == labels["node"], "left").select(
-        "bits", "least_id", F.coalesce("component", "bits").alias("component"))
-    smallest = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    by_bits = grouped.join(smallest, "component").select("bits", "component_id")
-    return prints.join(by_bits, "bits").select("doc_id", "bits", "component_id")
+    return _grouped(docs, id_col, text_col, shingle_words, max_bits).select("doc_id", "bits", "component_id")
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their near-duplicate group; rows with a null id stay."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    extra = groups.where("doc_id != component_id").select(F.col("doc_id").alias("__extra_id")).distinct()
-    return docs.join(stored(extra, "simhash"), F.col(id_col).cast("long") == F.col("__extra_id"), "left_anti")
+    """Exactly one row of ``docs`` for each near-duplicate group: that with the smallest id.
+
+    As in any ascending order, a null id comes first. Where the id is used for
+    several texts of the group, a hash of the text decides; of rows that repeat
+    both, any one stays.
+    """
+    is_first = F.struct("doc_id", "text_key").eqNullSafe(F.col("first_row"))
+    rows = stored(_grouped(docs, id_col, text_col, shingle_words, max_bits).select("doc_id", "text_key", is_first.alias("first")), "simhash")
+    by_id = rows.groupBy(F.col("doc_id").alias("__id")).agg(F.max("first").alias("shared"), F.count("*").alias("n"))
+    # ids of which no row stays, and those of several rows, which are looked at one by one
+    taken = stored(by_id.where("not shared or n > 1").select("__id", "shared"), "simhash")
+    own_id, own_text = _row_key(id_col, text_col)
+    same_id = own_id.eqNullSafe(F.col("__id"))
+    single, shared = docs.join(taken.select("__id"), same_id, "left_anti"), taken.where("shared").select("__id")
+    if shared.isEmpty():
+        return single
+    keys = rows.where("first").join(shared, F.col("doc_id").eqNullSafe(F.col("__id"))).select(
+        "__id", F.col("text_key").alias("__text_key")).distinct()
+    again = docs.join(stored(keys, "simhash"), same_id & (own_text == F.col("__text_key")))
+    return single.unionByName(again.dropDuplicates(["__id", "__text_key"]).drop("__id", "__text_key"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,3 +65,12 @@ def test_one_row_of_each_group_stays(docs, no_docs):
     assert {0, 1, 100, None} <= set(ids) and not {101, 102, 105} & set(ids)
     assert near_duplicate_groups(no_docs).count() == 0 == one_per_group(no_docs).count()
     assert text_fingerprint(None, 4) == text_fingerprint(" \n", 4) == 0
+
+
+def test_rows_that_share_an_id_are_told_apart(spark):
+    """Made-up rows: ids used twice, rows repeated, and copies without an id."""
+    texts = {name: " ".join(f"{name}{i}" for i in range(40)) for name in "abcde"}
+    rows = [(1, "a"), (2, "a"), (2, "b"), (3, "c"), (3, "c"), (3, "c"), (None, "d"), (None, "d"), (None, "e"), (4, "e")]
+    made = spark.createDataFrame([(i, texts[name], name) for i, name in rows], "doc_id long, text string, name string")
+    kept = sorted((r["name"], r["doc_id"]) for r in one_per_group(made.repartition(4)).collect())
+    assert kept == [("a", 1), ("b", 2), ("c", 3), ("d", None), ("e", None)]
