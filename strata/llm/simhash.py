@@ -7,9 +7,9 @@ fingerprints differ in at most ``max_bits`` bits.
 
 Linked pairs are found by deletion-variant signatures. With 64 bits cut into
 ``max_bits // 2 + 1`` segments, two linked fingerprints differ by at most one
-bit in some segment. So each fingerprint is indexed under every segment as it
-is and with each single bit of it blanked; an equality join on these
-signatures meets every linked pair, and the bit distance verifies it.
+bit in some segment. So each fingerprint is indexed under every segment with
+each single bit of it blanked; equality joins on these signatures meet every
+linked pair, and the bit distance verifies it.
 """
 
 from __future__ import annotations
@@ -73,38 +73,65 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >= 1 << 63 else value
 
 
-def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """(a, b): every pair of different fingerprints at most ``max_bits`` apart, once.
+def signatures(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """(bits, copies, slot, rest): the segment around each bit of each fingerprint, with that bit blanked.
 
-    Pairs with one differing bit in a segment meet where that bit is blanked,
-    the side with the bit clear on the left; pairs equal in a segment meet at
-    the segment itself. So no pair meets twice in a segment.
+    Fingerprints equal in a segment share the rows of all its bits, so whole
+    segments need no rows of their own.
     """
-    masks = segment_masks(max_bits)
-    of_slot = [next(m for m in masks if m & _signed(1 << bit)) for bit in range(BITS)] + masks
-    blank = F.expr(f"if(slot < {BITS}, shiftleft(1L, slot), 0L)")
+    of_bit = [next(m for m in segment_masks(max_bits) if m & _signed(1 << bit)) for bit in range(BITS)]
+    slots = distinct.select("bits", "copies", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))).alias("slot"))
+    mask = F.element_at(F.array(*map(F.lit, of_bit)), F.col("slot") + 1)
+    return slots.withColumn("rest", F.col("bits").bitwiseAND(mask).bitwiseAND(F.bitwise_not(F.expr("shiftleft(1L, slot)"))))
 
-    def indexed(name: str, bit_set: bool) -> DataFrame:
-        slots = distinct.select(F.col("bits").alias(name), F.explode(F.sequence(F.lit(0), F.lit(len(of_slot) - 1))).alias("slot"))
-        has = F.col(name).bitwiseAND(blank) != 0
-        mask = F.element_at(F.array(*map(F.lit, of_slot)), F.col("slot") + 1)
-        return slots.where((F.col("slot") >= BITS) | (has if bit_set else ~has)).select(
-            name, "slot", F.col(name).bitwiseAND(mask).bitwiseAND(F.bitwise_not(blank)).alias("rest"))
 
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    once = (F.col("slot") < BITS) | (F.col("a") < F.col("b"))
-    pairs = indexed("a", False).join(indexed("b", True), ["slot", "rest"]).where(near & once)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _near(a: str, b: str, max_bits: int) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
+
+
+def fingerprint_groups(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """(bits, component): the exact groups of ``distinct`` (bits, copies) under links of at most ``max_bits``.
+
+    The pairs within a group are never listed. First each fingerprint is linked
+    to at most two leaders that share a signature with it: one with the most
+    copies, one with the least value. That joins all but a few members of a
+    large group. Then fingerprints that share a signature but are in different
+    groups so far are compared, only those outside the signature's largest
+    group being looked up, and each link found joins two groups.
+    """
+    place = ["slot", "rest"]
+    signed = signatures(distinct, max_bits).repartition(*place)
+    leaders = signed.groupBy(*place).agg(F.max_by("bits", "copies").alias("common"), F.min("bits").alias("least"),
+                                         F.max("bits").alias("last")).where("least < last").drop("last")
+    shared = stored(signed.join(leaders, place).drop("copies"), "simhash")
+    linked = shared.groupBy("bits").agg(*(F.min(F.when(_near("bits", c, max_bits) & (F.col("bits") != F.col(c)), F.col(c))).alias(c)
+                                          for c in ("common", "least")))
+    to_leaders = linked.select("bits", F.explode(F.array("common", "least")).alias("leader")).where("leader is not null")
+    first = component_labels(to_leaders.select(
+        F.least("bits", "leader").alias("a"), F.greatest("bits", "leader").alias("b")).distinct(), "simhash")
+
+    sized = first.join(first.groupBy("component").agg(F.count("*").alias("size")), "component")
+    members = stored(shared.select("bits", *place).join(sized, F.col("bits") == F.col("node"), "left").select(
+        "bits", *place, F.coalesce("component", "bits").alias("component"), F.coalesce("size", F.lit(0)).alias("size")), "simhash")
+    mixed = members.groupBy(*place).agg(F.max_by("component", "size").alias("largest"), F.min("component").alias("least"),
+                                        F.max("component").alias("last")).where("least < last").select(*place, "largest")
+    outside = members.join(mixed, place).where("component != largest").select(
+        *place, F.col("bits").alias("other_bits"), F.col("component").alias("other"))
+    met = outside.join(members, place).where((F.col("other") != F.col("component")) & _near("other_bits", "bits", max_bits))
+    joined = component_labels(met.select(
+        F.least("other", "component").alias("a"), F.greatest("other", "component").alias("b")).distinct(), "simhash")
+
+    early = distinct.select("bits").join(first, F.col("bits") == F.col("node"), "left").select(
+        "bits", F.coalesce("component", "bits").alias("early"))
+    return early.join(joined, F.col("early") == F.col("node"), "left").select("bits", F.coalesce("component", "early").alias("component"))
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
     """(doc_id, text_key, bits, component_id, first_row) for every row; ``first_row`` is the least key of its group."""
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "simhash")
     distinct = stored(prints.groupBy("bits").agg(
-        F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("least_row")), "simhash")
-    labels = component_labels(linked_fingerprints(distinct, max_bits), "simhash")
-    grouped = distinct.join(labels, distinct["bits"] == labels["node"], "left").select(
-        "bits", "least_id", "least_row", F.coalesce("component", "bits").alias("component"))
+        F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("least_row"), F.count("*").alias("copies")), "simhash")
+    grouped = stored(distinct.join(fingerprint_groups(distinct.select("bits", "copies"), max_bits), "bits"), "simhash")
     smallest = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"), F.min("least_row").alias("first_row"))
     by_bits = grouped.join(smallest, "component").select("bits", "component_id", "first_row")
     return prints.join(by_bits, "bits")

@@ -1,7 +1,10 @@
+import random
+
+import numpy as np
 import xxhash
 
 from strata.llm.graph import component_labels
-from strata.llm.simhash import linked_fingerprints, near_duplicate_groups, one_per_group, text_fingerprint
+from strata.llm.simhash import fingerprint_groups, near_duplicate_groups, one_per_group, text_fingerprint
 
 
 def plain_fingerprint(text):
@@ -42,14 +45,45 @@ def test_groups_match_all_pairs(docs):
     assert got == expected
 
 
+def groups_of(spark, values):
+    """Groups of unsigned fingerprints, as the operator finds them and as all pairs give them."""
+    signed = [v - (1 << 64) if v >> 63 else v for v in values]
+    made = spark.createDataFrame([(v, 1 + i % 3) for i, v in enumerate(signed)], "bits long, copies long")
+    got = dict(fingerprint_groups(made.repartition(3), 4).collect())
+    bits = np.array(values, np.uint64)
+    label = np.arange(len(bits))
+    while True:
+        before = label.copy()
+        for i in range(len(bits)):
+            near = np.bitwise_count(bits ^ bits[i]) <= 4
+            label[near] = label[near].min()
+        if (before == label).all():
+            break
+    return [got[v] for v in signed], label.tolist()
+
+
+def same_partition(a, b):
+    return len(set(a)) == len(set(b)) == len(set(zip(a, b)))
+
+
 def test_every_close_pair_is_linked(spark):
     base = 0x0123456789ABCDEF
-    flips = [0, 1, 1 << 63, 0b1111, 0b11111, 1 << 5 | 1 << 30 | 1 << 60, 1 << 5 | 1 << 30 | 1 << 60 | 1 << 25, (1 << 64) - 1]
-    values = [base ^ f for f in flips]
-    signed = [v - (1 << 64) if v >> 63 else v for v in values]
-    got = {(r["a"], r["b"]) for r in linked_fingerprints(spark.createDataFrame([(v,) for v in signed], "bits long"), 4).collect()}
-    expected = {tuple(sorted((signed[i], signed[j]))) for i in range(8) for j in range(i) if (values[i] ^ values[j]).bit_count() <= 4}
-    assert got == expected
+    for flip in (1, 1 << 63, 0b1111, 0b11111, 1 << 5 | 1 << 30 | 1 << 60, 1 << 5 | 1 << 30 | 1 << 60 | 1 << 25, 1 << 5 | 1 << 30 | 1 << 60 | 3 << 25):
+        found, _ = groups_of(spark, [base, base ^ flip])
+        assert (found[0] == found[1]) == (flip.bit_count() <= 4)
+
+
+def test_large_groups_match_all_pairs_with_few_edges(spark, monkeypatch):
+    draw = random.Random(3)
+    values = {draw.getrandbits(64) for _ in range(300)}
+    for spread, count in ((3, 1500), (8, 1500), (14, 200)):  # a ball, a loose cloud, and mostly strangers
+        centre = draw.getrandbits(64)
+        values |= {centre ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, spread))) for _ in range(count)}
+    edges = []
+    monkeypatch.setattr("strata.llm.simhash.component_labels", lambda e, job: (edges.append(e.count()), component_labels(e, job))[1])
+    found, expected = groups_of(spark, sorted(values))
+    assert same_partition(found, expected)
+    assert edges[0] <= 2 * len(values) and edges[1] <= len(values)
 
 
 def test_chains_and_stars_become_components(spark):
