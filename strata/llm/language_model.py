@@ -95,10 +95,9 @@ def word_counts(texts: DataFrame) -> DataFrame:
         with collection_off():
             for batch in batches:
                 ends += batch.num_rows
-                for text in batch.column(0):
-                    own = np.bincount(words.of_text(text.as_py() or b""), minlength=len(counts))
-                    own[:len(counts)] += counts
-                    counts = own
+                if batch.num_rows:
+                    found_now = np.concatenate([words.of_text(text.as_py() or b"") for text in batch.column(0)])
+                    counts = np.bincount(found_now, minlength=len(words.others)) + np.pad(counts, (0, len(words.others) - len(counts)))
                 if len(words) > WORDS_KEPT:
                     yield found()
                     words.restart_if_full()
