@@ -34,16 +34,17 @@ def scd2_hash_apply(history: DataFrame, batch: DataFrame, keys: Sequence[str],
                     hash_cols: Sequence[str], as_of: Column,
                     start_col: str = "vrsn_start_date", end_col: str = "vrsn_end_date",
                     insert_col: str = "insert_date", update_col: str = "update_date",
-                    hash_col: str = "row_hash") -> DataFrame:
+                    hash_col: str = "row_hash", only_changes: bool = False) -> DataFrame:
     """One SCD2 run keyed on ``keys``, detecting change by a row hash.
 
     ``batch`` has one row per key. A key whose hash equals its open version's
     is left alone; otherwise the open version is closed at ``as_of`` and a new
     open version appended, both in the returned state, so closing and
     inserting land in one write. Keys absent from the batch stay open. A NULL
-    key part matches NULL, so such keys have one open version too.
+    key part matches NULL, so such keys have one open version too. With
+    ``only_changes`` the batch is what ``changed_rows`` returned.
     """
-    fresh = changed_rows(history, batch, keys, hash_cols, end_col, hash_col)
+    fresh = batch if only_changes else changed_rows(history, batch, keys, hash_cols, end_col, hash_col)
     changed_keys = fresh.select(*keys).withColumn("_changed", F.lit(True))
     closed = (history.alias("h").join(changed_keys.alias("c"), null_safe_equal(keys, "h", "c"), "left")
               .select("h.*", "c._changed")

@@ -19,7 +19,7 @@ from strata.operators.relational import latest_per_key
 from strata.session import run_folder
 from strata.sources.landing import read_table, table_stream
 from strata.sources.sinks import create_view, hashed_part, write_table
-from strata.streaming.jobs import FileOnceIngest, VersionedMerge
+from strata.streaming.jobs import FileOnceIngest, PartitionMerge
 
 AS_OF = "2026-01-01 00:00:00"
 VIEW_COUNTRY = "Renjo"
@@ -66,13 +66,11 @@ def scd1_merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
                      F.col("loaded_at").alias("update_dts"),
                      F.col("source_file_name").alias("_win_file"),
                      F.col("source_file_row_number").alias("_win_row")))
-    winners = latest_per_key(keyed, list(KEY), [F.col("loaded_at").desc(),
-                                                F.col("source_file_row_number").desc()])
-    first_seen = keyed.groupBy(*KEY).agg(F.min("loaded_at").alias("insert_dts"))
-    incoming = (winners.join(first_seen, list(KEY))
-                .select(*FIELDS, "insert_dts", F.col("loaded_at").alias("update_dts"),
-                        F.col("source_file_name").alias("_win_file"),
-                        F.col("source_file_row_number").alias("_win_row")))
+    others = [*ATTRIBUTES, "source_file_name", "source_file_row_number", "loaded_at"]
+    newest = F.max_by(F.struct(*others), F.struct("loaded_at", "source_file_row_number", "source_file_name"))
+    incoming = (keyed.groupBy(*KEY).agg(newest.alias("w"), F.min("loaded_at").alias("insert_dts"))
+                .select(*KEY, *[f"w.{c}" for c in ATTRIBUTES], "insert_dts", F.col("w.loaded_at").alias("update_dts"),
+                        F.col("w.source_file_name").alias("_win_file"), F.col("w.source_file_row_number").alias("_win_row")))
     if current is not None:
         loose = current.where(~_key_known()).unionByName(loose)
     loose = loose.dropDuplicates(["_win_file", "_win_row"])
@@ -120,10 +118,10 @@ def contact_scd1_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table after merging the ingested contact stream (SCD1)."""
     root = run_folder(spark, "contacts")
     ingest = _ingest(spark, folder, root)
-    merge = VersionedMerge(spark, f"{root}/customer", scd1_merge, hashed_part(*KEY))
+    merge = PartitionMerge(spark, f"{root}/customer", scd1_merge, hashed_part(*KEY))
     arrived = ingest.read_stream()
     if arrived is None:
-        merge.seed(scd1_merge(None, ingest.read()))
+        merge.table.write(scd1_merge(None, ingest.read()))
     else:
         merge.start(arrived)
     return merge.read().select(*FIELDS, "insert_dts", "update_dts")

@@ -14,6 +14,7 @@ from strata.functions.dates import run_clock
 from strata.functions.json import json_elements, json_entries, json_text, json_value
 from strata.operators import quality as Q
 from strata.session import run_folder
+from strata.sources.files import load_json, write_files
 from strata.sources.landing import read_table, table_stream
 from strata.sources.sinks import write_table
 from strata.streaming.jobs import FileOnceIngest
@@ -47,9 +48,12 @@ def document_checks(docs: DataFrame) -> DataFrame:
 
 
 def json_document_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Full reload of the document table (the landed data stays in place)."""
-    docs = write_table(parse_documents(read_table(spark, folder, "json_landing")),
-                       f"{run_folder(spark, 'documents')}/documents")
+    """Full reload of the document table from JSON files, which stay in place."""
+    root = run_folder(spark, "documents")
+    landed = read_table(spark, folder, "json_landing")
+    one_line = F.translate("doc", "\r\n", "  ").alias("doc")  # JSON strings hold no bare line ends
+    write_files(landed.select(one_line, "file_name", "line_no", "landed_at"), f"{root}/files", "file_name", "line_no", "landed_at")
+    docs = load_json(spark, f"{root}/files", f"{root}/documents").withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz"))
     Q.warn_on_failures(document_checks(docs))
     return document_text(docs)
 

@@ -26,7 +26,7 @@ from strata.operators.incremental import (
 from strata.operators.relational import latest_per_key
 from strata.session import run_folder
 from strata.sources.landing import read_table
-from strata.sources.sinks import PartedTable, VersionedTable, path_exists, write_table
+from strata.sources.sinks import PartitionedTable, VersionedTable, path_exists, write_table
 
 # Run times of the standard builds.
 AS_OF = "2026-06-01 00:00:00"
@@ -178,7 +178,7 @@ FACT_COLUMNS = ["date_id", "store_id", "dept_id", "store_size", "store_weekly_sa
                 "vrsn_end_date", "insert_date", "update_date", "row_hash"]
 
 
-def apply_fact_run(history: DataFrame | None, batch: DataFrame, as_of: Column) -> DataFrame:
+def apply_fact_run(history: DataFrame | None, batch: DataFrame, as_of: Column, only_changes: bool = False) -> DataFrame:
     """Next state of the versioned fact: close changed versions, open new ones,
     in one result so they are written together under one timestamp."""
     if history is None:
@@ -188,7 +188,7 @@ def apply_fact_run(history: DataFrame | None, batch: DataFrame, as_of: Column) -
                 .withColumn("row_hash", row_hash(FACT_HASH_COLUMNS))
                 .select(*FACT_COLUMNS))
     return scd2_hash_apply(history.select(*FACT_COLUMNS), batch, list(FACT_KEYS),
-                           FACT_HASH_COLUMNS, as_of).select(*FACT_COLUMNS)
+                           FACT_HASH_COLUMNS, as_of, only_changes=only_changes).select(*FACT_COLUMNS)
 
 
 def gold_checks(date_dim: DataFrame, store_dim: DataFrame, fact: DataFrame) -> DataFrame:
@@ -220,10 +220,10 @@ def gold_checks(date_dim: DataFrame, store_dim: DataFrame, fact: DataFrame) -> D
 class RetailWarehouse:
     """The retail layers of one warehouse folder, built run by run.
 
-    Bronze and silver are fully rebuilt on every run; the dimensions and the
-    fact are versioned tables whose next state is computed from their last
-    committed one. The fact is split by month, and a run rewrites only the
-    months in which a row is new or changed.
+    Bronze and silver are fully rebuilt on every run; the dimensions are
+    versioned tables whose next state is computed from their last committed
+    one. The fact is partitioned by month, and a run replaces only the months in
+    which a row is new or changed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -231,7 +231,7 @@ class RetailWarehouse:
         self.root = root.rstrip("/")
         self.date_dim = VersionedTable(spark, f"{self.root}/gold/date_dim")
         self.store_dim = VersionedTable(spark, f"{self.root}/gold/store_dim")
-        self.fact = PartedTable(spark, f"{self.root}/gold/weekly_fact", F.expr("date_id div 100"))
+        self.fact = PartitionedTable(spark, f"{self.root}/gold/weekly_fact", F.expr("date_id div 100"))
 
     def load_bronze(self, sales_raw: DataFrame, stores_raw: DataFrame | None = None,
                     features_raw: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -261,12 +261,12 @@ class RetailWarehouse:
         batch = fact_batch(silver["sales"], silver["stores"], silver["features"])
         history = self.fact.read()
         if history is None:
-            return self.fact.commit(apply_fact_run(None, batch, as_of))
+            return self.fact.write(apply_fact_run(None, batch, as_of))
         fresh = write_table(changed_rows(history, batch, FACT_KEYS, FACT_HASH_COLUMNS), f"{self.root}/gold/changed_facts")
         months = self.fact.parts_of(fresh)
         if not months:
             return history
-        return self.fact.commit(apply_fact_run(self.fact.read(parts=months), fresh, as_of), parts=months)
+        return self.fact.write(apply_fact_run(self.fact.read(months), fresh, as_of, only_changes=True))
 
     def run(self, sales_raw: DataFrame, stores_raw: DataFrame, features_raw: DataFrame,
             as_of: Column) -> dict[str, DataFrame]:

@@ -5,33 +5,32 @@ transactions. A table whose next state is computed from its current state is
 therefore kept as numbered versions: a run writes a new version folder, and
 the job's ``_SUCCESS`` marker is its commit. Readers take the newest committed
 version, so a failed run leaves the previous state intact. Large tables are
-split into parts, and a version rewrites only the parts that its run touches.
+plain partitioned ones, of which a run overwrites only what it touches.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return fs.exists(p)
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when absent)."""
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
@@ -110,69 +109,54 @@ class VersionedTable:
         return write_table(df, f"{self.root}/v={version}")
 
 
-class PartedTable:
-    """A versioned table split into parts, of which a run rewrites only some.
+class PartitionedTable:
+    """A Parquet table partitioned by ``part``, of which a run replaces some partitions.
 
     ``part`` is a whole-number expression over the table's columns, such as a
-    month or ``hashed_part``; NULL counts as part -1. A run writes its parts to
-    ``data/v=<number>``. A manifest of one row, a ``VersionedTable`` of its own,
-    then says which version holds each part, and committing it commits the run.
-    Parts that the run did not touch keep their files.
+    month or ``hashed_part``; NULL counts as part -1. A run first writes the new
+    rows to ``staged``, as they are often computed from the table itself, and
+    then overwrites the partitions they fall into. A run that stopped in between
+    is completed by the next one, before it reads the table. Partitions without
+    new rows keep their files, so rows can be replaced but a partition is never
+    emptied. One run writes at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, part: Column):
         self.spark = spark
-        self.data = f"{root.rstrip('/')}/data"
+        self.data, self.staged = f"{root.rstrip('/')}/data", f"{root.rstrip('/')}/staged"
         self.part = F.coalesce(part.cast("long"), F.lit(-1).cast("long"))
-        self.manifests = VersionedTable(spark, f"{root.rstrip('/')}/versions")
 
-    def parts_of(self, rows: DataFrame) -> set[int]:
+    def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that ``rows`` fall into."""
-        return {r[0] for r in rows.select(self.part).distinct().collect()}
-
-    def _manifest(self, before: int | None):
-        table = self.manifests.read(before=before)
-        return None if table is None else table.first()
-
-    def files(self, before: int | None = None) -> dict[int, str]:
-        """The folder of each part in the newest version (optionally older than ``before``)."""
-        manifest = self._manifest(before)
-        held = manifest["parts"] if manifest else {}
-        return {part: f"{self.data}/v={version}/_part={part}" for part, version in held.items()}
-
-    def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame | None:
-        """The newest version (optionally older than ``before``), whole or only some ``parts``; None if there is none."""
-        manifest = self._manifest(before)
-        if manifest is None:
+        return [r[0] for r in rows.select(self.part).distinct().collect()]
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame | None:
+        """The table, whole or only some ``parts``; None before the first run."""
+        if not path_exists(self.spark, f"{self.staged}/_SUCCESS"):
+            if path_exists(self.spark, self.data):  # a run stopped while it wrote its rows
+                return self._table(self.spark.read.parquet(self.data).drop("_part").schema, parts)
             return None
-        schema = StructType.fromJson(json.loads(manifest["columns"]))
-        folders = [f"{self.data}/v={version}/_part={part}" for part, version in manifest["parts"].items()
-                   if parts is None or part in parts]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def commit(self, df: DataFrame, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
-        """Replace ``parts`` (default: the whole table) by the rows of ``df``, and return the table.
-
-        ``df`` holds rows of these parts only. Committing a version again
-        overwrites it, starting from the version before.
-        """
-        if version is None:
-            last = self.manifests.latest_version()
-            version = 0 if last is None else last + 1
-        target = f"{self.data}/v={version}"
-        dealt = df.withColumn("_part", self.part).hint("rebalance", F.col("_part"))
-        dealt.write.mode("overwrite").partitionBy("_part").parquet(target)
-        before = self._manifest(version) if parts is not None else None
-        held = {p: v for p, v in before["parts"].items() if p not in parts} if before else {}
-        written = [name for name in list_children(self.spark, target) if name.startswith("_part=")]
-        held |= {int(name.removeprefix("_part=")): version for name in written}
-        manifest = self.spark.createDataFrame([(df.schema.json(), held)], "columns string, parts map<bigint, bigint>")
-        self.manifests.commit(manifest.coalesce(1), version)
-        return self.read(before=version + 1)
-
-
-def hashed_part(*keys: str, count: int = 64) -> Column:
-    """Deals rows into ``count`` parts by a hash of their keys; more parts suit larger tables."""
+        schema = self.spark.read.parquet(self.staged).schema
+        if not path_exists(self.spark, f"{self.staged}/_replaced"):
+            self._replace(self.spark.read.schema(schema).parquet(self.staged))
+        return self._table(schema, parts)
+
+    def _table(self, schema: StructType, parts: Collection[int] | None) -> DataFrame:
+        table = self.spark.read.schema(StructType([*schema.fields, StructField("_part", LongType())])).parquet(self.data)
+        return (table if parts is None else table.where(F.col("_part").isin(*parts))).drop("_part")
+
+    def _replace(self, rows: DataFrame) -> None:
+        dealt = rows.withColumn("_part", self.part).hint("rebalance", F.col("_part"))
+        dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_part").parquet(self.data)
+        fs, marker = hadoop_fs(self.spark, f"{self.staged}/_replaced")
+        fs.create(marker, True).close()
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Replace the partitions that ``rows`` fall into by ``rows``, and return the table."""
+        self._replace(write_table(rows, self.staged))
+        return self._table(rows.schema, None)
+
+
+def hashed_part(*keys: str, count: int = 8) -> Column:
+    """Deals rows into ``count`` parts by a hash of their keys; a large table needs more, of some 100 MB each."""
     return F.pmod(F.xxhash64(*keys), F.lit(count))

@@ -1,18 +1,29 @@
 """A run rewrites only the parts of a table that it touches."""
 
 import datetime as dt
+import os
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.dates import date_key, run_clock
 from strata.functions.parsing import strict_date
 from strata.plans import contacts, products, retail
 from strata.sources.landing import read_table
-from strata.sources.sinks import PartedTable, hashed_part
-from strata.streaming.jobs import VersionedMerge
+from strata.sources.sinks import PartitionedTable, hashed_part
+from strata.streaming.jobs import PartitionMerge
 from tests.test_streaming import SCHEMA, _contact
 
 
+def _files(table):
+    """The data files of each partition."""
+    out = {}
+    for path in Path(table.data).glob("_part=*/part-*"):
+        out.setdefault(int(path.parent.name.split("=")[1]), set()).add(path.name)
+    return out
+
+
 def _kept(before, after):
     return {part for part in before if after.get(part) == before[part]}
 
@@ -21,19 +32,33 @@ def _values(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
-def test_parts_are_replaced_dropped_and_replayed(spark, tmp_path):
-    table = PartedTable(spark, str(tmp_path), F.col("k"))
+def test_partitions_are_replaced(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), F.col("k"))
     rows = lambda *r: spark.createDataFrame(list(r), "k int, v string")
     assert table.read() is None
-    assert table.commit(rows(), 0).columns == ["k", "v"] and table.read().count() == 0
-    table.commit(rows((1, "a"), (2, "b"), (None, "c")), 1)
-    before = table.files()
-    for _ in range(2):  # the second time as a replay
-        table.commit(rows((2, "x")), 2, parts={2, -1})
+    assert table.write(rows()).columns == ["k", "v"] and table.read().count() == 0
+    table.write(rows((1, "a"), (2, "b"), (None, "c")))
+    before = _files(table)
+    table.write(table.read([2]).withColumn("v", F.lit("x")))  # computed from the table itself
+    assert _values(table.read()) == [(1, "a"), (2, "x"), (None, "c")]
+    assert _kept(before, _files(table)) == {1, -1}
+    assert _values(table.read([2])) == [(2, "x")] and table.parts_of(rows((5, "y"), (5, "z"))) == [5]
+
+
+def test_a_stopped_replacement_is_completed(spark, tmp_path, monkeypatch):
+    table = PartitionedTable(spark, str(tmp_path), F.col("k"))
+    rows = lambda *r: spark.createDataFrame(list(r), "k int, v string")
+    table.write(rows((1, "a"), (2, "b")))
+
+    def stop(self, rows):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(PartitionedTable, "_replace", stop)
+        table.write(rows((2, "x")))
+    assert _values(table.read()) == [(1, "a"), (2, "x")]
+    os.remove(f"{table.staged}/_SUCCESS")  # a run that stopped while it wrote its rows changes nothing
     assert _values(table.read()) == [(1, "a"), (2, "x")]
-    assert _kept(before, table.files()) == {1}
-    assert _values(table.read(before=2)) == [(1, "a"), (2, "b"), (None, "c")]
-    assert _values(table.read(parts={2})) == [(2, "x")]
 
 
 def test_fact_rewrites_changed_months(spark, tiny, tmp_path):
@@ -44,36 +69,36 @@ def test_fact_rewrites_changed_months(spark, tiny, tmp_path):
     def run(rows, day):
         return warehouse.run(rows, stores, features, run_clock(dt.datetime(2026, 6, day)))["fact"]
 
-    first, files = run(sales, 1), warehouse.fact.files()
+    first, files = run(sales, 1), _files(warehouse.fact)
     last = first.agg(F.max("date_id")).first()[0]
     rows, changed = first.count(), first.where(F.col("date_id") == last).count()
     corrected = sales.withColumn("weekly_sales", F.when(date_key(strict_date("report_date")) == last, "987654")
                                  .otherwise(F.col("weekly_sales")))
     for day in (2, 3):  # the third run changes nothing
         assert run(corrected, day).count() == rows + changed
-        assert set(files) - _kept(files, warehouse.fact.files()) == {last // 100}
+        assert set(files) - _kept(files, _files(warehouse.fact)) == {last // 100}
 
 
 def test_merges_leave_other_keys_alone(spark, tiny, tmp_path):
     """Made-up contacts, and a made-up change to one product."""
     people = [_contact(f"Name{i}", "Lee", "1", "c1.csv", i, 1) for i in range(40)]
-    customers = VersionedMerge(spark, str(tmp_path / "customer"), contacts.scd1_merge, hashed_part(*contacts.KEY))
+    customers = PartitionMerge(spark, str(tmp_path / "customer"), contacts.scd1_merge, hashed_part(*contacts.KEY))
     batch = lambda rows: contacts.clean_rows(spark.createDataFrame(rows, SCHEMA))
     customers.handle(batch(people), 0)
-    before = customers.table.files()
+    before = _files(customers.table)
     customers.handle(batch([_contact("Name7", "Lee", "2", "c2.csv", 1, 2)]), 1)
-    assert len(before) - len(_kept(before, customers.table.files())) == 1
+    assert len(before) - len(_kept(before, _files(customers.table))) == 1
     assert {r.contactfirstname for r in customers.read().where("phone = '2'").collect()} == {"Name7"}
     assert customers.read().count() == 40
 
     catalog = products.snapshots(read_table(spark, tiny, "product_files")).dropDuplicates(["product_id"])
     images = catalog.select(*products.COLUMNS, F.col("loaded_at").alias("updated_at")).where("product_id is not null")
-    replica = VersionedMerge(spark, str(tmp_path / "replica"), products.apply_images, hashed_part("product_id"))
-    replica.seed(images)
-    before, count = replica.table.files(), images.count()
+    replica = PartitionMerge(spark, str(tmp_path / "replica"), products.apply_images, hashed_part("product_id"))
+    replica.table.write(images)
+    before, count = _files(replica.table), images.count()
     change = images.orderBy("product_id").limit(1).select(
         F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz").alias("to_load"), F.lit("INSERT").alias("action"),
         *[F.lit("new").alias(c) if c == "category" else F.col(c) for c in products.COLUMNS])
     replica.handle(change, 0)
-    assert len(before) - len(_kept(before, replica.table.files())) == 1
+    assert len(before) - len(_kept(before, _files(replica.table))) == 1
     assert replica.read().where("category = 'new'").count() == 1 and replica.read().count() == count

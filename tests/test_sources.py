@@ -1,11 +1,15 @@
 """CSV loading with lineage, bronze naming, bad-row handling and the seed lookup."""
 
+import datetime as dt
+import os
+
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.plans import staffing
+from strata.plans import hr, staffing
 from strata.sources.files import (
-    apply_null_tokens, bronze_column_name, read_csv_landed, read_csv_skip_bad,
+    apply_null_tokens, bronze_column_name, list_files, load_csv, load_json, string_schema, write_files,
 )
 from strata.sources.sinks import insert_rows
 
@@ -17,19 +21,20 @@ def _write(path, text):
 def test_csv_lineage_positional_and_quoted(spark, tmp_path):
     land = tmp_path / "land"
     land.mkdir()
-    # Made-up landed files: a quoted field with a newline, a short and a long line.
-    _write(land / "stores_a.csv", 'id,name,size\n1,"North\nside",10\n2,East\n3,West,30,extra\n')
+    # Made-up landed files: a quoted field with a newline, a short and a long line, and files that cannot be read.
+    _write(land / "stores_a.csv", 'id,name,size\n1,"North\nside, ""old""",10\n2,East\n3,West,30,extra\n')
     _write(land / "stores_b.csv", "id,name,size\n4,South,NA\n")
-    _write(land / "other.csv", "id,name,size\n9,Skip,1\n")
-    df = read_csv_landed(spark, str(land), ["store_id", "store_name", "store_size"],
-                         pattern=r"stores_.*\.csv", load_time=F.lit("2025-01-01").cast("timestamp_ntz"))
+    _write(land / "other.csv.gz", "not compressed")
+    os.symlink(land / "gone", land / "stores.txt")
+    df = load_csv(spark, str(land), string_schema(["store_id", "store_name", "store_size"]), str(tmp_path / "table"), r"stores_.*\.csv")
     df = apply_null_tokens(df, ["store_size"])
     rows = sorted((r.source_file_name, r.source_file_row_number, r.store_id, r.store_name, r.store_size)
                   for r in df.collect())
-    assert rows == [("stores_a.csv", 1, "1", "North\nside", "10"),
+    assert rows == [("stores_a.csv", 1, "1", 'North\nside, "old"', "10"),
                     ("stores_a.csv", 2, "2", "East", None),
                     ("stores_a.csv", 3, "3", "West", "30"),
                     ("stores_b.csv", 1, "4", "South", None)]
+    assert load_csv(spark, str(land), "id string", str(tmp_path / "none"), "nothing").count() == 0
 
 
 def test_row_numbers_across_splits(spark, tmp_path):
@@ -39,20 +44,53 @@ def test_row_numbers_across_splits(spark, tmp_path):
     _write(land / "big.csv", "id,name\n" + lines)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
     try:
-        df = read_csv_landed(spark, str(land), ["id", "name"], multiline=False)
-        assert df.rdd.getNumPartitions() > 1
+        df = load_csv(spark, str(land), string_schema(["id", "name"]), str(tmp_path / "table"), multiline=False)
+        assert len(list_files(spark, str(tmp_path / "table"), "part-.*")) > 1
         bad = df.where(F.col("id").cast("long") != F.col("source_file_row_number")).count()
         assert bad == 0 and df.count() == 20000
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_skip_bad_rows_counts_loaded_plus_rejected(spark, tmp_path):
-    path = tmp_path / "typed.csv"
-    _write(path, "id,amount\n1,2.5\nx,3\n3,oops\n4,4\n")
-    good, bad = read_csv_skip_bad(spark, str(path), spark.createDataFrame([], "id int, amount double").schema)
-    assert good.count() + bad.count() == 4
-    assert sorted(r.id for r in good.collect()) == [1, 4]
+def test_rejected_lines_are_kept_with_their_place(spark, tmp_path):
+    _write(tmp_path / "typed.csv", "id,amount\n1,2.5\nx,3\n3,oops\n4,4\n5\n")
+    rows = load_csv(spark, str(tmp_path), "id int, amount double", str(tmp_path / "table"), r".*\.csv", bad_rows="keep")
+    good, bad = rows.where("rejected_line is null"), rows.where("rejected_line is not null")
+    assert sorted(r.id for r in good.select("id").collect()) == [1, 4]
+    assert sorted((r.source_file_row_number, r.rejected_line) for r in bad.collect()) == [(2, "x,3"), (3, "3,oops"), (5, "5")]
+
+
+def test_a_bad_value_in_any_column_fails_the_roster_load(spark, tmp_path):
+    """Made-up employees; one has a salary that is no number, which the caller never reads."""
+    header = "employee_id,first_name,last_name,department,salary,hire_date,location,address\n"
+    good = "E1,Ann,Lee,Sales,10.50,2020-01-31,Xa-Yb,\n"
+    for name, text in (("good", good), ("bad", good + "E2,Bo,Li,Sales,lots,2020-01-31,Xa-Yb,\n"), ("short", good + "E3,Cy\n")):
+        (tmp_path / name).mkdir()
+        _write(tmp_path / name / "roster.csv", header + text)
+    load = lambda name: hr.load_roster(spark, str(tmp_path / name), str(tmp_path / f"{name}_table")).select("employee_id").collect()
+    assert [r.employee_id for r in load("good")] == ["E1"]
+    for name in ("bad", "short"):
+        with pytest.raises(Exception, match="MALFORMED|Malformed|FAILED_READ_FILE"):
+            load(name)
+
+
+def test_json_files_load_as_documents(spark, tmp_path):
+    _write(tmp_path / "a.json", '{"b": null, "a": [1]}\n[1, {"x": 2}]\n"t"\n')
+    docs = load_json(spark, str(tmp_path), str(tmp_path / "table"))
+    got = sorted((r.file_name, r.line_no, r.text) for r in docs.select("*", F.to_json("doc").alias("text")).collect())
+    assert got == [("a.json", 1, '{"a":[1],"b":null}'), ("a.json", 2, '[1,{"x":2}]'), ("a.json", 3, '"t"')]
+    _write(tmp_path / "b.json", "{broken\n")
+    with pytest.raises(Exception, match="MALFORMED|Malformed|FAILED_READ_FILE"):
+        load_json(spark, str(tmp_path), str(tmp_path / "other"), r"b\.json")
+
+
+def test_landed_rows_become_their_files_again(spark, tmp_path):
+    day = dt.datetime(2025, 1, 2, 3, 4, 5)
+    rows = [(f"{i}", " padded, ", None if i % 7 else 'a "b"\nc', "f %1.csv" if i % 2 else "g.csv", i // 2 + 1, day) for i in range(400)]
+    landed = spark.createDataFrame(rows, "a string, b string, c string, file string, row long, at timestamp_ntz").repartition(7)
+    write_files(landed, str(tmp_path / "files"), "file", "row", "at")
+    back = load_csv(spark, str(tmp_path / "files"), "a string, b string, c string, at timestamp_ntz", str(tmp_path / "table"))
+    assert sorted(map(tuple, back.select("a", "b", "c", "source_file_name", "source_file_row_number", "at").collect()), key=str) == sorted(rows, key=str)
 
 
 def test_bronze_names_keep_punctuation():
