@@ -16,7 +16,7 @@ from strata.functions.parsing import (
     strict_long,
     try_boolean,
 )
-from strata.functions.text import dash_concat, normalize_text, split_field
+from strata.functions.text import create_dash_concat, normalize_text, split_field
 from strata.functions.dates import (
     date_key,
     month_boundaries,
@@ -30,7 +30,7 @@ from strata.functions.json import json_elements, json_entries, json_text, json_v
 __all__ = [
     "BOOLEAN_FALSE_TOKENS", "BOOLEAN_TRUE_TOKENS", "NULL_TOKENS_BRONZE", "NULL_TOKENS_TEXT",
     "nullify_tokens", "plain_number", "rounded_whole", "strict_date", "strict_long",
-    "try_boolean", "dash_concat", "normalize_text", "split_field", "date_key",
+    "try_boolean", "create_dash_concat", "normalize_text", "split_field", "date_key",
     "month_boundaries", "parse_us_date", "run_clock", "year_boundaries", "row_hash",
     "json_elements", "json_entries", "json_text", "json_value",
 ]

@@ -71,6 +71,17 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     return joined.select(*out)
 
 
+def fit_columns(batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` that a target takes from its source, whatever else the batch brings and in whatever order.
+
+    New source columns are ignored; a batch that lacks a needed one is refused.
+    """
+    missing = [c for c in columns if c not in batch.columns]
+    if missing:
+        raise ValueError(f"the batch lacks the columns {', '.join(missing)}")
+    return batch.select(*columns)
+
+
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Remove rows where ``predicate`` is true; a NULL predicate keeps the row."""
     return df.where(~F.coalesce(predicate, F.lit(False)))

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import run_clock
 from strata.functions.parsing import NULL_TOKENS_TEXT, nullify_tokens
+from strata.functions.text import create_dash_concat
 from strata.operators import quality as Q
 from strata.operators.history import scd2_replay
 from strata.operators.relational import latest_per_key
 from strata.session import run_folder
+from strata.sources.files import csv_stream, number_lines, with_place, write_files
 from strata.sources.landing import read_table, table_stream
 from strata.sources.sinks import create_view, hashed_part, write_table
 from strata.streaming.jobs import FileOnceIngest, PartitionMerge
@@ -27,6 +29,8 @@ KEY = ("contactfirstname", "contactlastname")
 ATTRIBUTES = ("customername", "phone", "addressline1", "addressline2", "city", "state",
               "postalcode", "country", "territory")
 FIELDS = KEY + ATTRIBUTES
+# The order of the fields in a contact file.
+FILE_FIELDS = ATTRIBUTES + KEY
 TRACKED = ("phone", "city", "addressline1")
 # Accepted sales territories ('NA' is a territory, not a missing value).
 TERRITORIES = ("NA", "EMEA", "APAC", "Japan")
@@ -108,9 +112,25 @@ def _ingest(spark: SparkSession, folder: str, root: str) -> FileOnceIngest:
     return ingest
 
 
+def ingest_contact_files(spark: SparkSession, files: str, root: str) -> FileOnceIngest:
+    """Take in the CSV files that have come to ``files/arrived_at=<time>/`` since the last call with this ``root``.
+
+    Spark's log of the stream names the files already read, so a call opens new
+    ones only; one that was sent before under the same name is left out.
+    """
+    ingest = FileOnceIngest(spark, f"{root}/contact_source", "source_file_name", "arrived_at",
+                            transform=clean_rows, prepare=lambda batch: number_lines(
+                                write_table(with_place(batch), f"{root}/parsed"), files))
+    ingest.start(csv_stream(spark, files, ", ".join(f"{c} string" for c in FILE_FIELDS) + ", arrived_at timestamp_ntz"))
+    return ingest
+
+
 def contact_file_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The append-only contact source table after ingesting every arrived file once."""
-    ingest = _ingest(spark, folder, run_folder(spark, "contacts"))
+    """The append-only contact source table after streaming in every arrived CSV file once."""
+    root = run_folder(spark, "contacts")
+    landed = read_table(spark, folder, "contact_files").select(*FILE_FIELDS, "source_file_name", "source_file_row_number", "arrived_at")
+    write_files(landed, f"{root}/files", "source_file_name", "source_file_row_number", "arrived_at")
+    ingest = ingest_contact_files(spark, f"{root}/files", root)
     return ingest.read().select(*FIELDS, "source_file_name", "source_file_row_number", "loaded_at")
 
 
@@ -127,6 +147,13 @@ def contact_scd1_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return merge.read().select(*FIELDS, "insert_dts", "update_dts")
 
 
+def customer_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Name and address labels of the current customers."""
+    create_dash_concat(spark)
+    return contact_scd1_stream_upsert(spark, folder).selectExpr(
+        "dash_concat(contactfirstname, contactlastname) AS name", "dash_concat(addressline1, city) AS address", "insert_dts")
+
+
 def contact_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     rows = clean_rows(taken_rows(read_table(spark, folder, "contact_files")))
     return history(rows).select(*FIELDS, "valid_from", "valid_to")

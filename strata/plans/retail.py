@@ -21,7 +21,7 @@ from strata.operators import quality as Q
 from strata.operators.aggregate import any_true
 from strata.operators.history import changed_rows, scd2_hash_apply
 from strata.operators.incremental import (
-    high_water_filter, high_water_mark, merge_upsert, running_high_water,
+    fit_columns, high_water_filter, high_water_mark, merge_upsert, running_high_water,
 )
 from strata.operators.relational import latest_per_key
 from strata.session import run_folder
@@ -81,18 +81,51 @@ def stores_silver(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _feature_measures() -> list[Column]:
+    return [strict_long("store_id").alias("store_id"), strict_date("report_date").alias("report_date"),
+            rounded_whole(plain_number("temperature")).alias("temperature"),
+            rounded_whole(plain_number("fuel_price")).alias("fuel_price")]
+
+
 def features_silver(bronze: DataFrame) -> DataFrame:
     """Typed weekly store features; markdowns, CPI, unemployment and holiday stay text."""
     return bronze.select(
-        strict_long("store_id").alias("store_id"),
-        strict_date("report_date").alias("report_date"),
-        rounded_whole(plain_number("temperature")).alias("temperature"),
-        rounded_whole(plain_number("fuel_price")).alias("fuel_price"),
-        "markdown_1", "markdown_2", "markdown_3", "markdown_4", "markdown_5",
+        *_feature_measures(), "markdown_1", "markdown_2", "markdown_3", "markdown_4", "markdown_5",
         "cpi", "unemployment", "is_holiday", *LINEAGE, "loaded_at",
     )
 
 
+# What the merged features table takes from its source; it was made before markdowns were recorded.
+MERGED_FEATURES = ("store_id", "report_date", "temperature", "fuel_price", "cpi", "unemployment", "is_holiday")
+
+
+def merge_features(table: VersionedTable, batch: DataFrame, as_of: Column) -> DataFrame:
+    """Merge one load of raw store features into ``table``, one row per store and week.
+
+    Source columns that the table lacks are ignored. A load without one of the
+    table's own columns fails, and the table stays as it was.
+    """
+    fitted = fit_columns(batch, [*MERGED_FEATURES, *LINEAGE, "loaded_at"])
+    typed = fitted.select(*_feature_measures(), *MERGED_FEATURES[4:], *LINEAGE, "loaded_at")
+    keys = ["store_id", "report_date"]
+    latest = latest_per_key(typed.dropna(subset=keys), keys, _newest_first()).select(*MERGED_FEATURES)
+    current = table.read()
+    if current is None:
+        return table.commit(latest.select("*", as_of.alias("insert_dts"), as_of.alias("update_dts")))
+    return table.commit(merge_upsert(current, latest, keys, as_of))
+
+
+def store_features_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged features table after every load, in load order."""
+    raw = read_table(spark, folder, "store_features_raw")
+    table = VersionedTable(spark, f"{run_folder(spark, 'retail')}/features_merged")
+    for load in raw.select("loaded_at").distinct().orderBy("loaded_at").collect():
+        time = F.lit(load["loaded_at"]).cast("timestamp_ntz")
+        merge_features(table, raw.where(F.col("loaded_at") == time), time)
+    merged = table.read()
+    return merged if merged is not None else merge_features(table, raw, F.lit(None).cast("timestamp_ntz"))
+
+
 def silver_checks(sales: DataFrame) -> DataFrame:
     return Q.check_report(sales, [Q.not_null("sales_store_id_not_null", "store_id"),
                                   Q.not_null("sales_department_id_not_null", "department_id"),

@@ -61,7 +61,8 @@ class BronzeLoad:
     """Append landed CSV lines to an all-text bronze table, each file once.
 
     ``columns`` are the landed field names in file order; ``names`` the
-    bronze column names they bind to by position. Each load writes its rows to
+    bronze column names they bind to by position. Lines for which ``reject``
+    holds are kept apart, as the text ``line``. Each load writes its lines to
     ``<path>/rows/load=<n>`` and then its per-file report to
     ``<path>/reports/load=<n>``. The finished report commits the load: rows
     without one are ignored and written anew, and later loads look up loaded
@@ -69,12 +70,13 @@ class BronzeLoad:
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str],
-                 names: Sequence[str], reject: Column | None = None):
+                 names: Sequence[str], reject: Column | None = None, line: Column | None = None):
         self.spark = spark
         self.path = path
         self.columns = list(columns)
         self.names = list(names)
         self.reject = reject if reject is not None else F.lit(False)
+        self.line = line if line is not None else F.to_csv(F.struct(*columns))
 
     def _committed(self) -> list[str]:
         reports = f"{self.path}/reports"
@@ -92,25 +94,34 @@ class BronzeLoad:
         done = self.reports()
         if done is not None:
             batch = batch.join(done.select(F.col("file_name").alias("source_file_name")), "source_file_name", "left_anti")
-        parsed = batch.withColumn("_rejected", self.reject)
         number = len(self._committed())
-        write_table(self._bronze(parsed), f"{self.path}/rows/load={number}")
+        rows = write_table(self._bronze(batch), f"{self.path}/rows/load={number}")
+        parsed = rows.select(F.col("_src_file_name").alias("source_file_name"), F.col("_rejected_line").isNotNull().alias("_rejected"))
         return write_table(load_report(parsed), f"{self.path}/reports/load={number}")
 
-    def _bronze(self, parsed: DataFrame) -> DataFrame:
-        return parsed.where(~F.col("_rejected")).select(
+    def _bronze(self, batch: DataFrame) -> DataFrame:
+        return batch.select(
             *[nullify_tokens(F.col(src), NULL_TOKENS_BRONZE).alias(dst)
               for src, dst in zip(self.columns, self.names)],
             F.col("source_file_name").alias("_src_file_name"),
             F.col("source_file_row_number").alias("_src_row_number"),
-            F.col("ingested_at").alias("_ingested_at"))
+            F.col("ingested_at").alias("_ingested_at"),
+            F.when(self.reject, F.coalesce(self.line, F.lit(""))).alias("_rejected_line"))
 
-    def read(self) -> DataFrame:
-        """The rows of all committed loads."""
+    def _lines(self) -> DataFrame:
         schema = ", ".join([*(f"`{n}` string" for n in self.names), "_src_file_name string",
-                            "_src_row_number long", "_ingested_at timestamp_ntz"])
+                            "_src_row_number long", "_ingested_at timestamp_ntz", "_rejected_line string"])
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/rows/{name}" for name in self._committed()])
 
+    def read(self) -> DataFrame:
+        """The good rows of all committed loads."""
+        return self._lines().where("_rejected_line is null").drop("_rejected_line")
+
+    def rejected(self) -> DataFrame:
+        """The lines that committed loads rejected, with their file, number and load time."""
+        return self._lines().where("_rejected_line is not null").select(
+            "_src_file_name", "_src_row_number", "_ingested_at", F.col("_rejected_line").alias("line"))
+
 
 REPORT_SCHEMA = "file_name string, status string, rows_parsed long, rows_loaded long, errors long"
 
@@ -156,28 +167,50 @@ def staffing_load_report(spark: SparkSession, folder: str) -> DataFrame:
 def parse_provider_lines(landed: DataFrame) -> DataFrame:
     """Landed provider-information lines as fields ``f0``.. with lineage; headers are left out.
 
-    ``_short`` marks lines that do not hold exactly the expected fields.
+    ``_short_line`` is the text of a line that does not hold exactly the expected fields.
     """
     fields = [f"f{i}" for i in range(len(PROVIDER_HEADERS))]
     schema = ", ".join(f"{f} string" for f in [*fields, "_bad"])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad", "quote": '"', "escape": '"'}
     matching = landed.where(F.col("file_name").rlike(f"^(?:{PROVIDER_PATTERN})$") & (F.col("line_no") > 1))
     return (matching.withColumn("_row", F.from_csv("line", schema, options))
-            .select(*[F.col(f"_row.{f}") for f in fields], F.col("_row._bad").isNotNull().alias("_short"),
+            .select(*[F.col(f"_row.{f}") for f in fields], F.when(F.col("_row._bad").isNotNull(), F.col("line")).alias("_short_line"),
                     F.col("file_name").alias("source_file_name"), F.col("line_no").alias("source_file_row_number"),
                     F.col("landed_at").alias("ingested_at")))
 
 
+def provider_loader(spark: SparkSession, path: str) -> BronzeLoad:
+    """The load of provider information at ``path``; it rejects lines without exactly twenty fields, and keeps them."""
+    return BronzeLoad(spark, path, [f"f{i}" for i in range(len(PROVIDER_HEADERS))],
+                      [bronze_column_name(h) for h in PROVIDER_HEADERS],
+                      reject=F.col("_short_line").isNotNull(), line=F.col("_short_line"))
+
+
 def provider_bronze_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Provider information files bound by position to the twenty provider
-    columns (names keep their punctuation); short lines are rejected."""
-    loader = BronzeLoad(spark, f"{run_folder(spark, 'staffing')}/providerinfo",
-                        [f"f{i}" for i in range(len(PROVIDER_HEADERS))],
-                        [bronze_column_name(h) for h in PROVIDER_HEADERS], reject=F.col("_short"))
+    """Provider information files bound by position to the twenty provider columns (names keep their punctuation)."""
+    loader = provider_loader(spark, f"{run_folder(spark, 'staffing')}/providerinfo")
     loader.load(parse_provider_lines(read_table(spark, folder, "provider_landing")))
     return loader.read()
 
 
+def unloaded_files(landed: DataFrame, file_col: str, matching: Column, report: DataFrame) -> DataFrame:
+    """(file_name, reason) of the landed files from which a load took no row, by that load's report."""
+    taken = report.where("rows_loaded > 0").select("file_name")
+    return (landed.select(F.col(file_col).alias("file_name")).distinct().join(taken, "file_name", "left_anti")
+            .select("file_name", F.when(matching, "NOTHING_LOADED").otherwise("NOT_MATCHED").alias("reason")))
+
+
+def unloaded_healthcare_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed staffing and provider files of which no row was loaded, and why."""
+    providers = parse_provider_lines(read_table(spark, folder, "provider_landing"))
+    found = [("staffing_raw", "source_file_name", F.col("file_name").contains(STAFFING_PATTERN), staffing_load_report(spark, folder)),
+             ("provider_landing", "file_name", F.col("file_name").rlike(f"^(?:{PROVIDER_PATTERN})$"),
+              load_report(providers.withColumn("_rejected", F.col("_short_line").isNotNull())))]
+    parts = [unloaded_files(read_table(spark, folder, table), column, matching, report)
+             .select(F.lit(table).alias("table_name"), "file_name", "reason") for table, column, matching, report in found]
+    return parts[0].unionByName(parts[1])
+
+
 def silver_staffing(bronze: DataFrame) -> DataFrame:
     """Typed staffing, one current row per nursing home and day.
 

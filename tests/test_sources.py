@@ -86,7 +86,7 @@ def test_json_files_load_as_documents(spark, tmp_path):
 
 def test_landed_rows_become_their_files_again(spark, tmp_path):
     day = dt.datetime(2025, 1, 2, 3, 4, 5)
-    rows = [(f"{i}", " padded, ", None if i % 7 else 'a "b"\nc', "f %1.csv" if i % 2 else "g.csv", i // 2 + 1, day) for i in range(400)]
+    rows = [(f"{i}", " padded, ", None if i % 7 else 'a "b"\nc', "f %1+.csv" if i % 2 else "sub/g.csv", i // 2 + 1, day) for i in range(400)]
     landed = spark.createDataFrame(rows, "a string, b string, c string, file string, row long, at timestamp_ntz").repartition(7)
     write_files(landed, str(tmp_path / "files"), "file", "row", "at")
     back = load_csv(spark, str(tmp_path / "files"), "a string, b string, c string, at timestamp_ntz", str(tmp_path / "table"))
