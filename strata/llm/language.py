@@ -227,18 +227,25 @@ def predict_language(docs: DataFrame, samples: dict[str, list[str]], id_col: str
     return map_batches(source, fn, "doc_id long, lang_pred string, score double", lambda: _parser(held))
 
 
-def in_known_language(docs: DataFrame, samples: dict[str, list[str]], text_col: str = "text") -> DataFrame:
+def in_known_language(docs: DataFrame, samples: dict[str, list[str]], text_col: str = "text",
+                      lang_col: str | None = None) -> DataFrame:
     """The rows of ``docs`` whose text is in a language: all but null texts and those without a letter.
 
-    Without a labelled sample no language has a name, but texts with letters stay.
+    ``lang_col`` then names the language that the text itself shows, whatever
+    label the row had. Without a labelled sample no language has a name; texts
+    with letters stay, with the labels they have.
     """
     held, place = _frozen(samples), docs.columns.index(text_col)
+    label = None if lang_col is None else docs.columns.index(lang_col)
 
     def fn(batch: pa.RecordBatch, parser: CrossParser) -> pa.RecordBatch:
         texts = batch.column(place).to_pylist()
         if not parser.languages:
             return batch.filter(pa.array(map(_has_letter, texts), pa.bool_()))
-        return batch.filter(pa.array([lang != UNKNOWN for lang, _ in _classify(texts, parser)], pa.bool_()))
+        found = [lang for lang, _ in _classify(texts, parser)]
+        if label is not None:
+            batch = batch.set_column(label, lang_col, pa.array(found, pa.string()))
+        return batch.filter(pa.array([lang != UNKNOWN for lang in found], pa.bool_()))
 
     return map_batches(docs, fn, docs.schema, lambda: _parser(held))
 

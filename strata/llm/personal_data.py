@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.crf import Adam, best_tags, gradients
+from strata.llm.crf import Adam, best_tags, best_tags_of_long, gradients
 from strata.llm.spans import (
     SPANS_SQL, Span, apart_from, as_arrow, masked, ordered, span_count, span_text,
 )
@@ -28,6 +28,8 @@ KINDS = ("email", "ip", "card", "phone")
 
 WINDOW, STRIDE = 64, 32
 HIDDEN = 16
+#: Characters of a stretch beyond which it is decoded in blocks; this bounds memory and leaves the result as it is.
+LONG = 1 << 15
 #: Documents, and windows of them, that the tagger is trained on at most.
 TRAIN_DOCS = 600
 TRAIN_WINDOWS = 1000
@@ -42,6 +44,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CUE = re.compile(r"[0-9@]")
+_CUES = re.compile(r"[0-9@]+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -107,7 +110,7 @@ _SYMBOL = _symbol_table()
 def stretches(text: str) -> list[tuple[int, int]]:
     """The connected parts of a text that lie within a stride of a digit or @."""
     out: list[tuple[int, int]] = []
-    for m in _CUE.finditer(text):
+    for m in _CUES.finditer(text):
         start, end = max(0, m.start() - STRIDE), min(len(text), m.end() + STRIDE)
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], end)
@@ -213,25 +216,46 @@ class Tagger:
         places = [(i, *part) for i, text in enumerate(texts) for part in stretches(text)]
         out: list[list[Span]] = [[] for _ in texts]
         places.sort(key=lambda p: p[2] - p[1])
+        while places and places[-1][2] - places[-1][1] > LONG:
+            i, start, end = places.pop()
+            out[i] += _tag_spans(self._decode_long(texts[i], start, end)[:end - start], start)
         for group in _bounded(places):
             for (i, start, end), tags in zip(group, self._decode([_windows(texts[i], a, b) for i, a, b in group])):
                 out[i] += _tag_spans(tags[:end - start], start)
         return out
 
+    def _window_scores(self, windows: np.ndarray) -> np.ndarray:
+        return np.concatenate([self.scores(windows[a:a + 2048]) for a in range(0, len(windows), 2048)], axis=1).transpose(1, 0, 2)
+
+    @staticmethod
+    def _merged(scores: np.ndarray) -> np.ndarray:
+        """Scores of one stretch, (characters, tags), from those of its windows, averaged where they overlap."""
+        merged = np.zeros((len(scores) + 1, STRIDE, TAGS), np.float32)
+        merged[:-1] += scores[:, :STRIDE]
+        merged[1:] += scores[:, STRIDE:]
+        merged[1:-1] /= 2
+        return merged.reshape(-1, TAGS)
+
     def _decode(self, stretch_windows: list[np.ndarray]) -> np.ndarray:
-        """Tags by stretch: window scores averaged where they overlap, then one best path each."""
+        """Tags by stretch, with one best path each."""
         counts = [len(w) for w in stretch_windows]
-        flat = np.concatenate(stretch_windows)
-        scores = np.concatenate([self.scores(flat[a:a + 2048]) for a in range(0, len(flat), 2048)], axis=1)
-        merged = np.zeros(((max(counts) + 1) * STRIDE, len(counts), TAGS), np.float32)
-        merged[:, :, 0] = 1e-3  # padding stays outside
-        at = 0
-        for column, count in enumerate(counts):
-            for k in range(count):
-                merged[k * STRIDE:k * STRIDE + WINDOW, column] += scores[:, at + k]
-            merged[STRIDE:count * STRIDE, column] /= 2
-            at += count
-        return best_tags(merged, self.params["moves"]).T
+        each = np.split(self._window_scores(np.concatenate(stretch_windows)), np.cumsum(counts)[:-1])
+        scores = np.zeros(((max(counts) + 1) * STRIDE, len(counts), TAGS), np.float32)
+        scores[:, :, 0] = 1e-3  # padding stays outside
+        for column, own in enumerate(each):
+            scores[:(len(own) + 1) * STRIDE, column] = self._merged(own)
+        return best_tags(scores, self.params["moves"]).T
+
+    def _decode_long(self, text: str, start: int, end: int) -> np.ndarray:
+        """The tags of a long stretch, whose scores are computed part by part."""
+        count = -(-(end - start - STRIDE) // STRIDE)
+
+        def scores(a: int, b: int) -> np.ndarray:
+            first, last = max(0, a // STRIDE - 1), min(count, b // STRIDE)  # windows that reach into the part
+            windows = _windows(text, start + first * STRIDE, min(end, start + (last + 1) * STRIDE))
+            return self._merged(self._window_scores(windows))[a - first * STRIDE:b - first * STRIDE]
+
+        return best_tags_of_long(scores, (count + 1) * STRIDE, self.params["moves"])
 
 
 def _bounded(places: list[tuple[int, int, int]], cells: int = 1 << 18) -> list[list[tuple[int, int, int]]]:
@@ -245,15 +269,10 @@ def _bounded(places: list[tuple[int, int, int]], cells: int = 1 << 18) -> list[l
 
 
 def _tag_spans(tags: np.ndarray, offset: int) -> list[Span]:
-    out, tags = [], tags.tolist() + [0]
-    start = None
-    for at, tag in enumerate(tags):
-        if start is not None and not (tag and tag % 2 == 0):
-            out.append((KINDS[(tags[start] - 1) // 2], offset + start, offset + at))
-            start = None
-        if tag % 2 == 1:
-            start = at
-    return out
+    inside = (tags > 0) & (tags % 2 == 0)
+    starts, others = np.flatnonzero(tags % 2 == 1), np.r_[np.flatnonzero(~inside), len(tags)]
+    ends = others[np.searchsorted(others, starts, side="right")]
+    return [(KINDS[(tags[a] - 1) // 2], offset + a, offset + b) for a, b in zip(starts.tolist(), ends.tolist())]
 
 
 def train_tagger(texts: list[str]) -> Tagger:

@@ -50,14 +50,15 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     and compared by role and text with nulls equal; rows repeated on a side
     count once. A null text renders as empty. A pair with one side only has an
     empty prompt and an empty completion for the other; equal sides are all
-    prompt. Rows with a null pair_id form one pair.
+    prompt. Rows without a pair_id have no partner: each is a pair of its own.
     """
     def side(name: str) -> Column:
         own = F.when(F.col("side") == name, F.struct("turn", "role", "text"))
         said = F.transform(F.array_sort(F.collect_set(own)), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
         return said.alias(name)
 
-    pairs = turns.where(F.col("side").isin("chosen", "rejected")).groupBy("pair_id").agg(side("chosen"), side("rejected"))
+    alone = F.when(F.col("pair_id").isNull(), F.xxhash64("side", "turn", "role", "text"))
+    pairs = turns.where(F.col("side").isin("chosen", "rejected")).groupBy("pair_id", alone.alias("alone")).agg(side("chosen"), side("rejected"))
     shortest = F.least(F.size("chosen"), F.size("rejected"))
     same = F.zip_with("chosen", "rejected", lambda a, b: a.eqNullSafe(b))
     first_other = F.array_position(same, F.lit(False)).cast("int")

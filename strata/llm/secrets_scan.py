@@ -5,8 +5,7 @@ access key ids, and long hexadecimal strings. A linear-chain CRF trained on
 the spans of a sample tags the tokens of a line as secret begin, inside or
 outside, from their shape, their neighbours and features of the whole file,
 and adds secrets that the patterns miss. A secret found this way begins with a
-token of eight or more characters that holds a digit; lines without such a
-token are left out.
+token of eight or more characters; lines without one are left out.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.crf import Adam, best_tags, gradients
+from strata.llm.crf import Adam, best_tags, best_tags_of_long, gradients
 from strata.llm.spans import SPANS_SQL, Span, apart_from, as_arrow, ordered, span_count, span_text
 from strata.llm.tables import map_batches, read_table, sampled
 
@@ -36,13 +35,17 @@ EPOCHS = 60
 FEATURES = 1 << 12
 #: Distinct tokens a task remembers before it starts anew; this bounds its memory, not its input.
 TOKENS_KEPT = 300_000
+#: Tokens decoded at a time, and those of a line beyond which it is decoded in blocks.
+AT_ONCE, LONG = 1 << 19, 1 << 14
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_DIGIT = re.compile(r"[0-9]")
+_LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_.-]{%d}" % SHORTEST)
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.-]+=*|[^\sA-Za-z0-9+/_.-]")
+_REPEAT = re.compile(r"(.)\1+")
+_SHAPE = {c: "9" if chr(c).isdigit() else "a" if chr(c).islower() else "A" for c in range(128) if chr(c).isalnum()}
 _OUTSIDE, _BEGIN, _INSIDE = range(3)
 _NEVER = np.float32(-50)
 
@@ -57,26 +60,23 @@ def pattern_matches(text: str) -> list[tuple[Span, int]]:
     return sorted(out, key=lambda s: (s[0][1], KINDS.index(s[0][0])))
 
 
-def candidate_lines(text: str) -> Iterator[tuple[int, list[re.Match]]]:
-    """Start and tokens of each line that has a token a secret could begin with."""
-    if _DIGIT.search(text):
-        at = 0
-        for line in text.split("\n"):
-            if _DIGIT.search(line):
-                tokens = list(_TOKEN.finditer(line))
-                if any(may_begin(t.group()) for t in tokens):
-                    yield at, tokens
-            at += len(line) + 1
+def candidate_lines(text: str) -> Iterator[tuple[int, str]]:
+    """Start and text of each line that has a token a secret could begin with."""
+    at = 0
+    for line in text.split("\n"):
+        if _LONG_TOKEN.search(line):
+            yield at, line
+        at += len(line) + 1
 
 
 def may_begin(token: str) -> bool:
-    return len(token) >= SHORTEST and _DIGIT.search(token) is not None
+    return len(token) >= SHORTEST and any(map(str.isalnum, token[:64]))
 
 
 def _describe(token: str) -> list[str]:
     """What the tagger sees of a token: its shape, length, mix of characters, and itself if it is a word."""
-    kinds = "".join(sorted({"9" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else c for c in token[:64]}))
-    shape = re.sub(r"(.)\1+", r"\1", re.sub(r"[0-9]", "9", re.sub(r"[a-z]", "a", re.sub(r"[A-Z]", "A", token[:64]))))
+    plain = token[:64].translate(_SHAPE)
+    kinds, shape = "".join(sorted(set(plain))), _REPEAT.sub(r"\1", plain)
     spread = len(set(token[:64])) * 4 // min(64, len(token))
     return [f"kinds {kinds}", f"shape {shape[:6]}", f"length {min(len(token), 40) // 4} {kinds}", f"spread {spread} {kinds}",
             f"word {token.lower().rstrip('=') if len(token) < 16 else ''}"]
@@ -95,27 +95,41 @@ def _slot(feature: str) -> int:
 ROLES = ((0, "own"), (1, "before"), (2, "two before"), (-1, "after"))
 
 
+class _Tokens(dict):
+    """Numbers tokens, and keeps what each adds to its own scores and to those of its neighbours, by role."""
+
+    def __init__(self, weights: np.ndarray):
+        super().__init__()
+        self.weights, self.rows = weights, np.zeros((1024, len(ROLES), 3), np.float32)
+        self.of_shape: dict[tuple[str, ...], np.ndarray] = {}
+
+    def __missing__(self, token: str) -> int:
+        number = len(self)
+        if number == len(self.rows):
+            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+        *shape, word = _describe(token)
+        shared = self.of_shape.get(tuple(shape))
+        if shared is None:
+            shared = self.of_shape[tuple(shape)] = sum(self._of(f) for f in shape)
+        self.rows[number] = shared + self._of(word)
+        if not may_begin(token):
+            self.rows[number, 0, _BEGIN] += _NEVER
+        self[token] = number
+        return number
+
+    def _of(self, feature: str) -> np.ndarray:
+        return self.weights[[_slot(f"{role} {feature}") for _, role in ROLES]]
+
+
 class SecretTagger:
     """Scores tokens by summed feature weights and decodes lines by Viterbi."""
 
     def __init__(self, weights: np.ndarray, moves: np.ndarray):
-        self.weights, self.moves, self.known = weights, moves, {}
-
-    def _rows(self, token: str) -> np.ndarray:
-        """What a token adds to its own scores and to those of its neighbours, by role."""
-        found = self.known.get(token)
-        if found is None:
-            if len(self.known) > TOKENS_KEPT:
-                self.known.clear()
-            features = _describe(token)
-            found = np.stack([self.weights[[_slot(f"{role} {f}") for f in features]].sum(axis=0) for _, role in ROLES])
-            if not may_begin(token):
-                found[0, _BEGIN] += _NEVER
-            self.known[token] = found
-        return found
+        self.weights, self.moves, self.known = weights, moves, _Tokens(weights)
 
     def line_scores(self, tokens: list[str], file_scores: np.ndarray) -> np.ndarray:
-        rows = np.stack([self._rows(t) for t in tokens])
+        numbers = np.fromiter(map(self.known.__getitem__, tokens), np.int64, len(tokens))
+        rows = self.known.rows[numbers]
         scores = rows[:, 0] + file_scores
         for number, (shift, _) in enumerate(ROLES[1:], 1):
             if shift > 0:
@@ -124,47 +138,86 @@ class SecretTagger:
                 scores[:shift] += rows[-shift:, number]
         return scores
 
+    def _long_line_tags(self, line: str, file_scores: np.ndarray) -> np.ndarray:
+        """The tags of a line of many tokens, of which only the places are held."""
+        starts, ends = (np.fromiter((place(m) for m in _TOKEN.finditer(line)), np.int32) for place in (re.Match.start, re.Match.end))
+
+        def scores(a: int, b: int) -> np.ndarray:
+            first, last = max(0, a - 2), min(len(starts), b + 1)  # tokens whose neighbours count
+            tokens = [line[x:y] for x, y in zip(starts[first:last].tolist(), ends[first:last].tolist())]
+            if len(self.known) > TOKENS_KEPT:
+                self.known = _Tokens(self.weights)
+            return self.line_scores(tokens, file_scores)[a - first:b - first]
+
+        return best_tags_of_long(scores, len(starts), self.moves)
+
     def find(self, texts: list[str]) -> list[list[Span]]:
         """The secrets that the tagger sees in each text."""
         out: list[list[Span]] = [[] for _ in texts]
-        lines = []
+        held, size = [], 0
         for i, text in enumerate(texts):
+            if len(self.known) > TOKENS_KEPT:
+                self.known = _Tokens(self.weights)
             file_scores = None
-            for at, tokens in candidate_lines(text):
+            for at, line in candidate_lines(text):
                 if file_scores is None:
                     file_scores = self.weights[list(map(_slot, _describe_file(text)))].sum(axis=0)
-                lines.append((i, at, tokens, self.line_scores([t.group() for t in tokens], file_scores)))
-        lines.sort(key=lambda line: len(line[2]))
-        for start in range(0, len(lines), 256):
-            group = lines[start:start + 256]
-            scores = np.full((len(group[-1][2]), len(group), 3), _NEVER)
+                if len(line) > LONG:
+                    out[i] += _tag_spans(self._long_line_tags(line, file_scores), line, at)
+                else:
+                    held.append((i, at, line, self.line_scores(_TOKEN.findall(line), file_scores)))
+                    size += len(held[-1][3])
+            if size > AT_ONCE:
+                self._decode(held, out)
+                held, size = [], 0
+        self._decode(held, out)
+        return out
+
+    def _decode(self, lines: list[tuple[int, int, str, np.ndarray]], out: list[list[Span]]) -> None:
+        """Add the spans of ``lines`` to those of their texts; lines of like length are decoded together."""
+        lines.sort(key=lambda line: -len(line[3]))
+        while lines:
+            width = max(1, (AT_ONCE >> 2) // len(lines[0][3]))
+            group, lines = lines[:width], lines[width:]
+            scores = np.full((len(group[0][3]), len(group), 3), _NEVER)
             scores[:, :, _OUTSIDE] = 0
             for column, line in enumerate(group):
-                scores[:len(line[2]), column] = line[3]
-            for (i, at, tokens, _), tags in zip(group, best_tags(scores, self.moves).T):
-                out[i] += _tag_spans(tags[:len(tokens)].tolist(), tokens, at)
-        return out
+                scores[:len(line[3]), column] = line[3]
+            tags = best_tags(scores, self.moves)
+            for column in np.flatnonzero(tags.any(axis=0)):
+                i, at, line, own = group[column]
+                out[i] += _tag_spans(tags[:len(own), column], line, at)
 
 
-def _tag_spans(tags: list[int], tokens: list[re.Match], offset: int) -> list[Span]:
+def _tag_spans(tags: np.ndarray, line: str, offset: int) -> list[Span]:
+    """The spans of a line's tags; the places of its tokens are looked up again, as few lines have any."""
     out: list[Span] = []
-    for k, tag in enumerate(tags):
-        if tag == _BEGIN:
-            out.append(("secret", offset + tokens[k].start(), offset + tokens[k].end()))
-        elif tag == _INSIDE and out and k and tags[k - 1] != _OUTSIDE:
-            out[-1] = (*out[-1][:2], offset + tokens[k].end())
+    if tags.any():
+        before = _OUTSIDE
+        for tag, token in zip(tags.tolist(), _TOKEN.finditer(line)):
+            if tag == _BEGIN:
+                out.append(("secret", offset + token.start(), offset + token.end()))
+            elif tag == _INSIDE and out and before != _OUTSIDE:
+                out[-1] = (*out[-1][:2], offset + token.end())
+            before = tag
     return out
 
 
 def train_tagger(texts: list[str]) -> SecretTagger | None:
-    """A tagger fitted to the pattern spans of ``texts``; None if no line has a candidate."""
+    """A tagger fitted to the pattern spans of ``texts``; None if no line has a candidate.
+
+    Lines with a secret make up half of those it learns from at most, so that
+    ordinary words are seen often enough.
+    """
     features, tags = [], []
     width = len(ROLES) * 5 + 3
     for text in texts:
         secret = [(inner, span[2]) for span, inner in pattern_matches(text)]
         shared = list(map(_slot, _describe_file(text)))
-        for at, tokens in candidate_lines(text):
-            first = next(k for k, t in enumerate(tokens) if may_begin(t.group()))
+        for at, line in candidate_lines(text):
+            tokens = list(_TOKEN.finditer(line))
+            starts = [s[0] - at for s in secret if at <= s[0] < at + len(line)]
+            first = sum(t.end() <= starts[0] for t in tokens) if starts else 0
             tokens = tokens[max(0, first - TRAIN_TOKENS // 2):][:TRAIN_TOKENS]
             words = [_describe(t.group()) for t in tokens]
             rows = np.full((TRAIN_TOKENS, width), FEATURES, np.int64)  # the slot after the last is empty
@@ -179,7 +232,9 @@ def train_tagger(texts: list[str]) -> SecretTagger | None:
             tags.append(labels)
     if not features:
         return None
-    chosen = np.random.default_rng(0).permutation(len(features))[:TRAIN_LINES]
+    order = np.random.default_rng(0).permutation(len(features))
+    secret = np.array([(t > _OUTSIDE).any() for t in tags])[order]
+    chosen = np.r_[order[secret][:TRAIN_LINES // 2], order[~secret]][:TRAIN_LINES]
     rows, labels = np.stack(features)[chosen].transpose(1, 0, 2), np.stack(tags)[chosen].T
     params = {"weights": np.zeros((FEATURES + 1, 3), np.float32), "moves": np.zeros((3, 3), np.float32)}
     params["moves"][_OUTSIDE, _INSIDE] = _NEVER
@@ -196,11 +251,11 @@ def train_tagger(texts: list[str]) -> SecretTagger | None:
 
 
 def training_texts(docs: DataFrame, id_col: str, text_col: str) -> list[str]:
-    """At most TRAIN_DOCS texts with a candidate, cut to the lines around it, in the order of a hash of the id."""
+    """At most TRAIN_DOCS texts with a candidate, cut to the lines around it and its beginning, in the order of a hash of the id."""
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     first = sampled(docs, "id", F.col("text").rlike("[0-9][A-Za-z0-9+/_.-]{4,}"), TRAIN_DOCS, 3)
-    near = F.concat_ws("\n", F.regexp_extract_all("text", F.lit(r"[^0-9\n]{0,80}+[0-9].{0,60}"), F.lit(0)))
-    rows = first.select("place", F.substring(near, 1, 2000).alias("text")).collect()
+    near = F.concat_ws("\n", F.regexp_extract_all("text", F.lit(r"[^0-9\n]{0,80}+[0-9].{0,60}"), F.lit(0)), F.substring("text", 1, 400))
+    rows = first.select("place", F.substring(near, 1, 2400).alias("text")).collect()
     return [r["text"] for r in sorted(rows)]
 
 

@@ -66,3 +66,9 @@ def test_held_out_accuracy(spark, data_root):
     known = spark.read.parquet(f"{folder}/documents.parquet").where("lang is not null").select("doc_id", "lang")
     right = found.join(known, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.97
+
+
+def test_labels_follow_the_text(docs):
+    wrong = docs.withColumn("lang", F.when(F.col("doc_id") < 4, F.lit("zz")).when(F.col("doc_id") >= 8, F.col("lang")))
+    kept = {r["doc_id"]: r["lang"] for r in in_known_language(wrong, learn_from(docs), lang_col="lang").collect()}
+    assert all(kept[i] == ("xa", "yb")[i % 2] for i in range(12))

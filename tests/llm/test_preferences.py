@@ -21,3 +21,9 @@ def test_shared_turns_become_the_prompt(spark):
     assert (got[3]["prompt"], got[3]["rejected"], got[3]["chosen_learned"]) == ("", "", [])
     assert len(got[None]["rejected_learned"]) == 1
     assert format_preferences(spark.createDataFrame([], TURNS)).count() == 0
+
+
+def test_turns_without_a_pair_stay_apart(spark):
+    rows = [(None, "chosen", i, "user", f"Turn {i}", "own") for i in range(5)] + [(None, "chosen", 0, "user", "Turn 0", "own")]
+    got = format_preferences(spark.createDataFrame(rows, TURNS)).collect()
+    assert sorted(r["chosen"] for r in got) == [f"<|user|>\nTurn {i}<|end|>\n" for i in range(5)]

@@ -3,7 +3,10 @@
 import random
 import re
 
+import numpy as np
+
 from strata.llm import personal_data, secrets_scan
+from strata.llm.crf import best_tags, best_tags_of_long
 from strata.llm.personal_data import find_personal_data, mask_personal_data, passes_luhn, pattern_spans
 from strata.llm.secrets_scan import find_secrets, pattern_matches
 from strata.llm.spans import apart_from, masked
@@ -86,3 +89,40 @@ def test_tagger_learns_secrets(spark, docs, no_docs):
     got = {r["doc_id"]: r for r in find_secrets(made).collect()}
     assert all([tuple(s) for s in got[r["doc_id"]]["base"]] == plain_secrets(r["text"] or "") for r in made.collect())
     assert find_secrets(docs).count() == docs.count() and find_secrets(no_docs).count() == 0
+
+
+def test_long_sequences_decode_as_in_one_piece():
+    draw = np.random.default_rng(1)
+    for steps in (1, 7, 64, 65, 1000):
+        scores, moves = draw.normal(size=(steps, 4)).astype(np.float32), draw.normal(size=(4, 4)).astype(np.float32)
+        whole = best_tags(scores[:, None], moves)[:, 0]
+        assert (best_tags_of_long(lambda a, b: scores[a:b], steps, moves, 8, 3) == whole).all()
+
+
+def test_long_numbers_are_tagged_as_in_one_piece(monkeypatch):
+    draw = random.Random(9)
+    texts = [f"call {card(draw)} or +1 (202) 555-01{i:02} now" for i in range(90)]
+    tagger = personal_data.train_tagger(texts)
+    log = " ".join(draw.choice([card(draw), str(draw.randrange(10 ** 6)), "1.2.3.4", "+1 (303) 555-0199"]) for _ in range(4000))
+    assert len(personal_data.stretches(log)) == 1 and len(log) > personal_data.LONG
+    blocks = tagger.find([log, texts[0]])
+    monkeypatch.setattr(personal_data, "LONG", 10 ** 9)
+    assert blocks == tagger.find([log, texts[0]]) and len(blocks[0]) > 500
+
+
+def test_secrets_of_letters_alone_and_very_long_lines(monkeypatch):
+    draw = random.Random(6)
+    words = ["bado", "kemisare", "tulovanibo", "nivopagukemi"]
+    key = lambda: "".join(draw.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(16))
+    prose = lambda n: " ".join(draw.choice(words) for _ in range(n))
+    tagger = secrets_scan.train_tagger([f"{prose(12)} password={key()} {prose(9)}\n{prose(20)}" for _ in range(300)])
+    fresh = [(prose(5), key()) for _ in range(50)]
+    found = tagger.find([f"{before} passphrase={secret} {before}\n{before}" for before, secret in fresh])
+    assert sum(f == [("secret", len(b) + 12, len(b) + 12 + len(k))] for f, (b, k) in zip(found, fresh)) >= 45
+    assert not any(tagger.find([prose(50) for _ in range(50)]))
+
+    line = " ".join(f"{prose(30)} password={key()}" for _ in range(200))
+    assert len(line) > secrets_scan.LONG
+    blocks = tagger.find([line])
+    monkeypatch.setattr(secrets_scan, "LONG", 10 ** 9)
+    assert blocks == tagger.find([line]) and len(blocks[0]) >= 180
