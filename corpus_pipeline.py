@@ -19,8 +19,8 @@ from strata.llm.tables import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in any language."""
-    return in_known_language(docs, learn_from(docs))
+    """Name each document's language from its text, and drop documents without text in any."""
+    return in_known_language(docs, learn_from(docs), lang_col="lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
