@@ -102,7 +102,9 @@ def fingerprint_groups(distinct: DataFrame, max_bits: int) -> DataFrame:
     place = ["slot", "rest"]
     signed = signatures(distinct, max_bits).repartition(*place)
     leaders = signed.groupBy(*place).agg(F.max_by("bits", "copies").alias("common"), F.min("bits").alias("least"),
-                                         F.max("bits").alias("last")).where("least < last").drop("last")
+                                         F.max("bits").alias("last"), F.count("*").alias("n"))
+    # two strangers that meet by chance need no further look
+    leaders = leaders.where((F.col("n") > 2) | (F.col("n") == 2) & _near("least", "last", max_bits)).drop("last", "n")
     shared = stored(signed.join(leaders, place).drop("copies"), "simhash")
     linked = shared.groupBy("bits").agg(*(F.min(F.when(_near("bits", c, max_bits) & (F.col("bits") != F.col(c)), F.col(c))).alias(c)
                                           for c in ("common", "least")))
