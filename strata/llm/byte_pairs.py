@@ -29,8 +29,8 @@ from strata.llm.tables import map_batches, read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Distinct words a worker remembers before it starts anew; this bounds its memory, not its input.
-WORDS_KEPT = 300_000
-TEXT_AT_ONCE = 4_000_000
+WORDS_KEPT = 150_000
+TEXT_AT_ONCE = 2_000_000
 _NONE = np.int64(1 << 40)
 
 

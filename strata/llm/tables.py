@@ -59,5 +59,6 @@ def map_batches(df: DataFrame, fn: Callable[..., pa.RecordBatch], schema: str |
             held = () if prepare is None else (prepare(),)
             for batch in batches:
                 yield fn(batch, *held)
+        pa.default_memory_pool().release_unused()  # workers live on, beside others
 
     return df.mapInArrow(run, schema)
