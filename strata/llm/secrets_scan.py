@@ -32,6 +32,7 @@ TRAIN_DOCS = 600
 TRAIN_LINES = 1200
 TRAIN_TOKENS = 48
 EPOCHS = 60
+#: Weights for the features of each role.
 FEATURES = 1 << 12
 #: Distinct tokens a task remembers before it starts anew; this bounds its memory, not its input.
 TOKENS_KEPT = 300_000
@@ -73,13 +74,21 @@ def may_begin(token: str) -> bool:
     return len(token) >= SHORTEST and any(map(str.isalnum, token[:64]))
 
 
-def _describe(token: str) -> list[str]:
-    """What the tagger sees of a token: its shape, length, mix of characters, and itself if it is a word."""
-    plain = token[:64].translate(_SHAPE)
+def _form(token: str) -> tuple[str, int]:
+    """The kinds of a token's characters in order, and how many differ, in quarters of their number."""
+    start = token[:64]
+    return start.translate(_SHAPE), len(set(start)) * 4 // len(start)
+
+
+def _describe_form(plain: str, spread: int) -> list[str]:
+    """What the tagger sees of a token's form: its shape, length and mix of characters."""
     kinds, shape = "".join(sorted(set(plain))), _REPEAT.sub(r"\1", plain)
-    spread = len(set(token[:64])) * 4 // min(64, len(token))
-    return [f"kinds {kinds}", f"shape {shape[:6]}", f"length {min(len(token), 40) // 4} {kinds}", f"spread {spread} {kinds}",
-            f"word {token.lower().rstrip('=') if len(token) < 16 else ''}"]
+    return [f"kinds {kinds}", f"shape {shape[:6]}", f"length {min(len(plain), 40) // 4} {kinds}", f"spread {spread} {kinds}"]
+
+
+def _word(token: str) -> str:
+    """The token itself as a feature, if it is short enough for a word."""
+    return f"word {token.lower().rstrip('=') if len(token) < 16 else ''}"
 
 
 def _describe_file(text: str) -> list[str]:
@@ -92,7 +101,8 @@ def _slot(feature: str) -> int:
     return zlib.crc32(feature.encode("utf-8", "surrogatepass")) % FEATURES
 
 
-ROLES = ((0, "own"), (1, "before"), (2, "two before"), (-1, "after"))
+#: A token's own features count for its tag, and so do those of the two tokens before it and of the one after it.
+ROLES = (0, 1, 2, -1)
 
 
 class _Tokens(dict):
@@ -100,26 +110,24 @@ class _Tokens(dict):
 
     def __init__(self, weights: np.ndarray):
         super().__init__()
-        self.weights, self.rows = weights, np.zeros((1024, len(ROLES), 3), np.float32)
-        self.of_shape: dict[tuple[str, ...], np.ndarray] = {}
+        self.by_slot = np.ascontiguousarray(weights.reshape(len(ROLES), FEATURES, 3).transpose(1, 0, 2))
+        self.rows = np.zeros((1024, len(ROLES), 3), np.float32)
+        self.of_form: dict[tuple[str, int], np.ndarray] = {}
 
     def __missing__(self, token: str) -> int:
         number = len(self)
         if number == len(self.rows):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        *shape, word = _describe(token)
-        shared = self.of_shape.get(tuple(shape))
+        form = _form(token)
+        shared = self.of_form.get(form)
         if shared is None:
-            shared = self.of_shape[tuple(shape)] = sum(self._of(f) for f in shape)
-        self.rows[number] = shared + self._of(word)
+            shared = self.of_form[form] = self.by_slot[list(map(_slot, _describe_form(*form)))].sum(axis=0)
+        np.add(shared, self.by_slot[_slot(_word(token))], out=self.rows[number])
         if not may_begin(token):
             self.rows[number, 0, _BEGIN] += _NEVER
         self[token] = number
         return number
 
-    def _of(self, feature: str) -> np.ndarray:
-        return self.weights[[_slot(f"{role} {feature}") for _, role in ROLES]]
-
 
 class SecretTagger:
     """Scores tokens by summed feature weights and decodes lines by Viterbi."""
@@ -131,7 +139,7 @@ class SecretTagger:
         numbers = np.fromiter(map(self.known.__getitem__, tokens), np.int64, len(tokens))
         rows = self.known.rows[numbers]
         scores = rows[:, 0] + file_scores
-        for number, (shift, _) in enumerate(ROLES[1:], 1):
+        for number, shift in enumerate(ROLES[1:], 1):
             if shift > 0:
                 scores[shift:] += rows[:-shift, number]
             else:
@@ -210,7 +218,7 @@ def train_tagger(texts: list[str]) -> SecretTagger | None:
     ordinary words are seen often enough.
     """
     features, tags = [], []
-    width = len(ROLES) * 5 + 3
+    width, size = len(ROLES) * 5 + 3, len(ROLES) * FEATURES
     for text in texts:
         secret = [(inner, span[2]) for span, inner in pattern_matches(text)]
         shared = list(map(_slot, _describe_file(text)))
@@ -219,11 +227,11 @@ def train_tagger(texts: list[str]) -> SecretTagger | None:
             starts = [s[0] - at for s in secret if at <= s[0] < at + len(line)]
             first = sum(t.end() <= starts[0] for t in tokens) if starts else 0
             tokens = tokens[max(0, first - TRAIN_TOKENS // 2):][:TRAIN_TOKENS]
-            words = [_describe(t.group()) for t in tokens]
-            rows = np.full((TRAIN_TOKENS, width), FEATURES, np.int64)  # the slot after the last is empty
+            slots = [list(map(_slot, [*_describe_form(*_form(t)), _word(t)])) for t in (t.group() for t in tokens)]
+            rows = np.full((TRAIN_TOKENS, width), size, np.int64)  # the slot after the last is empty
             labels, before = np.full(TRAIN_TOKENS, -1), None
             for k, token in enumerate(tokens):
-                own = [_slot(f"{role} {f}") for shift, role in ROLES if 0 <= k - shift < len(words) for f in words[k - shift]]
+                own = [role * FEATURES + slot for role, shift in enumerate(ROLES) if 0 <= k - shift < len(slots) for slot in slots[k - shift]]
                 rows[k, :len(own) + 3] = own + shared
                 inside = next((s for s in secret if s[0] <= at + token.start() < s[1]), None)
                 labels[k] = _OUTSIDE if inside is None else _INSIDE if inside == before else _BEGIN
@@ -236,18 +244,18 @@ def train_tagger(texts: list[str]) -> SecretTagger | None:
     secret = np.array([(t > _OUTSIDE).any() for t in tags])[order]
     chosen = np.r_[order[secret][:TRAIN_LINES // 2], order[~secret]][:TRAIN_LINES]
     rows, labels = np.stack(features)[chosen].transpose(1, 0, 2), np.stack(tags)[chosen].T
-    params = {"weights": np.zeros((FEATURES + 1, 3), np.float32), "moves": np.zeros((3, 3), np.float32)}
+    params = {"weights": np.zeros((size + 1, 3), np.float32), "moves": np.zeros((3, 3), np.float32)}
     params["moves"][_OUTSIDE, _INSIDE] = _NEVER
     adam = Adam(params, 0.1)
     for _ in range(EPOCHS):
         scores = params["weights"][rows].sum(axis=2)
         _, d_scores, d_moves = gradients(scores, params["moves"], np.maximum(labels, 0), labels >= 0)
-        d_weights = np.stack([np.bincount(rows.ravel(), np.repeat(d_scores[:, :, t].ravel(), width), FEATURES + 1)
+        d_weights = np.stack([np.bincount(rows.ravel(), np.repeat(d_scores[:, :, t].ravel(), width), size + 1)
                               for t in range(3)], axis=1).astype(np.float32)
         d_weights += 1e-4 * params["weights"]
-        d_weights[FEATURES] = 0
+        d_weights[size] = 0
         adam.step({"weights": d_weights, "moves": d_moves.astype(np.float32)})
-    return SecretTagger(params["weights"][:FEATURES], params["moves"])
+    return SecretTagger(params["weights"][:size], params["moves"])
 
 
 def training_texts(docs: DataFrame, id_col: str, text_col: str) -> list[str]:
