@@ -3,8 +3,9 @@
 A gear rolling hash over the last 16 bytes ends a chunk wherever its top bits
 are zero, so chunk borders follow the content: text inserted before a passage
 moves its chunks without changing them. Chunks are deduplicated by digest. The
-first occurrence of a chunk, by document id and place, stays; runs of later
-occurrences that are long enough are cut out.
+first occurrence of a chunk, by document id and place, stays. A run of later
+occurrences is extended byte by byte, against the text around the first one, to
+where the passage really begins and ends; what is long enough then is cut out.
 """
 
 from __future__ import annotations
@@ -22,12 +23,19 @@ from strata.llm.tables import map_batches, read_table, stored
 #: A chunk ends at one byte in 2 ** CUT_BITS, but is never shorter than SHORTEST_CHUNK.
 CUT_BITS = 5
 SHORTEST_CHUNK = 16
-#: The least length in bytes of a run of repeated chunks that counts as a repeated passage.
-SHORTEST_PASSAGE = 120
+#: The least length in bytes of a run of repeated chunks that is extended.
+SHORTEST_RUN = 40
+#: How far a run is extended to each side, in bytes. Equal text meets a common cut long before.
+REACH = 256
+#: The least length in bytes of a repeated passage: some 50 short words.
+SHORTEST_PASSAGE = 240
 
 _GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256, dtype=np.uint16)
 _LAST = (1 << 63) - 1
 _PLACES = 10 ** 12  # more than the bytes of any text, so that id and start make one number
+_RUNS_SQL = "array<struct<start: long, end: long, first: decimal(38,0), last: decimal(38,0), first_ids: array<long>>>"
+_RUNS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "first": pa.decimal128(38, 0), "last": pa.decimal128(38, 0),
+                            "first_ids": pa.list_(pa.int64())}))
 
 
 def chunk_ends(data: bytes) -> list[int]:
@@ -65,16 +73,55 @@ def chunks(rows: DataFrame) -> DataFrame:
     return map_batches(rows, fn, "digest long, row_key long, doc_id long, start long, end long")
 
 
-def _passages(found: list[dict]) -> Iterator[tuple[int, int, set[int]]]:
-    """Runs of adjacent repeated chunks of sufficient length, with the documents that hold them first."""
-    run: tuple[int, int, set[int]] | None = None
-    for chunk in [*sorted(found, key=lambda c: c["start"]), None]:
-        if run and chunk and chunk["start"] <= run[1]:
-            run = run[0], max(run[1], chunk["end"]), run[2] | {chunk["first_id"]}
-            continue
-        if run and run[1] - run[0] >= SHORTEST_PASSAGE:
-            yield run
-        run = chunk and (chunk["start"], chunk["end"], {chunk["first_id"]})
+def _runs(found: list[dict]) -> list[dict]:
+    """Runs of adjacent repeated chunks, with where the text of their ends occurs first."""
+    runs: list[dict] = []
+    for chunk in sorted(found, key=lambda c: (c["start"], c["end"])):
+        ends = {"end": chunk["end"], "last": chunk["first"] + chunk["end"] - chunk["start"]}
+        if runs and chunk["start"] <= runs[-1]["end"]:
+            runs[-1] |= ends
+            runs[-1]["first_ids"].add(chunk["first_id"])
+        else:
+            runs.append({"start": chunk["start"], "first": chunk["first"], "first_ids": {chunk["first_id"]}, **ends})
+    return [run | {"first_ids": sorted(run["first_ids"])} for run in runs if run["end"] - run["start"] >= SHORTEST_RUN]
+
+
+def _in_common(a: bytes, b: bytes) -> int:
+    """How many bytes ``a`` and ``b`` share at their beginnings."""
+    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def _passages(data: bytes, runs: list[dict]) -> Iterator[tuple[int, int, set[int]]]:
+    """The repeated passages of sufficient length around ``runs``, with the documents that hold them first."""
+    passage: tuple[int, int, set[int]] | None = None
+    for run in [*sorted(runs, key=lambda r: r["start"]), None]:
+        if run:
+            start, end = run["start"], run["end"]
+            start -= _in_common(data[max(0, start - REACH):start][::-1], (run["before"] or b"")[::-1])
+            end += _in_common(data[end:end + REACH], run["after"] or b"")
+            if passage and start <= passage[1]:
+                passage = min(start, passage[0]), max(end, passage[1]), passage[2] | set(run["first_ids"])
+                continue
+        if passage and passage[1] - passage[0] >= SHORTEST_PASSAGE:
+            yield passage
+        passage = run and (start, end, set(run["first_ids"]))
+
+
+def _surroundings(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """(place, before, after): the text on both sides of each of ``places`` (place, doc_id, at)."""
+    asked = places.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("place", "at")).alias("asked"))
+
+    def fn(batch: pa.RecordBatch) -> pa.RecordBatch:
+        out = []
+        for text, asked_places in zip(batch.column(0), batch.column(1)):
+            data = (text.as_py() or "").encode("utf-8", "surrogatepass")
+            out += [(p["place"], data[max(0, p["at"] - REACH):p["at"]], data[p["at"]:p["at"] + REACH]) for p in asked_places.as_py()]
+        place, before, after = zip(*out) if out else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(place, pa.decimal128(38, 0)), pa.array(before, pa.binary()), pa.array(after, pa.binary())],
+                                          ["place", "before", "after"])
+
+    found = map_batches(rows.join(asked, "doc_id").select("text", "asked"), fn, "place decimal(38,0), before binary, after binary")
+    return found.groupBy("place").agg(F.min("before").alias("before"), F.min("after").alias("after"))
 
 
 def _cut(data: bytes, start: int, end: int) -> tuple[int, int]:
@@ -89,29 +136,42 @@ def _cut(data: bytes, start: int, end: int) -> tuple[int, int]:
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, repeated, n_removed, first_doc_ids, text) for every row.
 
-    ``text`` lacks the passages whose chunks occur earlier, in a document with a
+    ``text`` lacks the passages that occur earlier, in a document with a
     smaller id or before in the same one; ``n_removed`` counts their characters
     and ``first_doc_ids`` names the documents that keep them. Rows that repeat
     an id count as one document. Null texts stay null; documents with a null id
-    come last, and are not named.
+    come last, and are not named; a passage that only they hold is cut where its
+    chunks end. An empty table gives an empty result.
     """
     rows = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).cast("string").alias("text"))
-    place = F.coalesce("doc_id", F.lit(_LAST)).cast("decimal(20,0)") * F.lit(_PLACES).cast("decimal(13,0)") + F.col("start")
+    place = (F.coalesce("doc_id", F.lit(_LAST)).cast("decimal(20,0)") * F.lit(_PLACES).cast("decimal(13,0)") + F.col("start")).cast("decimal(38,0)")
     first = chunks(rows).groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     first = stored(first.where("first < last").select("digest", "first"), "repeated_text")
     later = chunks(rows).join(first, "digest").where(place > F.col("first"))
     first_id = F.expr(f"(first - pmod(first, {_PLACES})) div {_PLACES}").alias("first_id")
-    by_row = later.select("row_key", F.struct("start", "end", first_id).alias("chunk")).distinct()
-    found = stored(by_row.groupBy("row_key").agg(F.collect_list("chunk").alias("found")), "repeated_text")
+    by_row = later.select("row_key", F.struct("start", "end", "first", first_id).alias("chunk")).distinct()
+
+    def join_chunks(batch: pa.RecordBatch) -> pa.RecordBatch:
+        runs = [_runs(found) for found in batch.column(1).to_pylist()]
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, _RUNS)], ["row_key", "runs"])
+
+    runs = map_batches(by_row.groupBy("row_key").agg(F.collect_list("chunk")), join_chunks, f"row_key long, runs {_RUNS_SQL}")
+    runs = stored(runs.select("row_key", F.inline("runs")), "repeated_text")
+    places = runs.select(F.explode(F.array("first", "last")).alias("place")).select(
+        "place", F.expr(f"(place - pmod(place, {_PLACES})) div {_PLACES}").alias("doc_id"), F.expr(f"pmod(place, {_PLACES})").cast("long").alias("at"))
+    around = stored(_surroundings(rows, places), "repeated_text")
+    runs = runs.join(around.select(F.col("place").alias("first"), "before"), "first", "left").join(
+        around.select(F.col("place").alias("last"), "after"), "last", "left")
+    found = runs.groupBy("row_key").agg(F.collect_list(F.struct("start", "end", "first_ids", "before", "after")).alias("found"))
 
     def fn(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, removed, sources = [], [], []
-        for text, chunk_list in zip(batch.column(1), batch.column(2)):
+        for text, runs_of_text in zip(batch.column(1), batch.column(2)):
             text, taken, ids = text.as_py(), 0, set()
-            if chunk_list.is_valid:
+            if runs_of_text.is_valid:
                 data, kept, at = text.encode("utf-8", "surrogatepass"), [], 0
-                for start, end, first_ids in _passages(chunk_list.as_py()):
+                for start, end, first_ids in _passages(data, runs_of_text.as_py()):
                     start, end = _cut(data, start, end)
                     kept.append(data[at:start])
                     at, ids = end, ids | first_ids

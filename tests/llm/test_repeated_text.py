@@ -29,7 +29,19 @@ def test_later_passages_are_cut(spark, docs, no_docs):
     assert {i for i, r in by_id.items() if r["repeated"]} == {12, 33, 50, None}
     assert by_id[12]["first_doc_ids"] == by_id[33]["first_doc_ids"] == [7] and by_id[50]["first_doc_ids"] == [3]
     assert all(by_id[i]["text"] == dict(rows)[i] for i in by_id if not by_id[i]["repeated"])
-    middle = passage[100:-100]
-    assert middle in by_id[7]["text"] and middle not in by_id[12]["text"]
-    assert by_id[12]["n_removed"] >= len(passage) - 160
+    assert passage in by_id[7]["text"]
+    for i in (12, 33):  # cut at the passage's true ends, give or take a letter that happens to agree
+        assert len(passage) <= by_id[i]["n_removed"] <= len(passage) + 6
     assert without_repeated_passages(docs).count() == docs.count() and without_repeated_passages(no_docs).count() == 0
+
+
+def test_passages_just_long_enough_are_cut_whole(spark):
+    draw = random.Random(4)
+    passages = [prose(draw, 52) for _ in range(60)]
+    rows = [(2 * i + later, f"{prose(draw, 25)} {p} {prose(draw, 25)}") for i, p in enumerate(passages) for later in (0, 1)]
+    short = prose(draw, 20)
+    rows += [(1000 + i, f"{prose(draw, 25)} {short} {prose(draw, 25)}") for i in range(5)]
+    got = {r["doc_id"]: r for r in without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(r["repeated"] for i, r in got.items() if i % 2 == 0 or i >= 1000)
+    whole = [len(p) <= got[2 * i + 1]["n_removed"] <= len(p) + 6 for i, p in enumerate(passages)]
+    assert sum(whole) >= 59
