@@ -105,12 +105,35 @@ def _slot(feature: str) -> int:
 ROLES = (0, 1, 2, -1)
 
 
+def _with_neighbours(rows: np.ndarray) -> np.ndarray:
+    """The scores of each token, from what every token adds by role; tokens lie along the first axis."""
+    scores = rows[..., 0, :].copy()
+    for role, shift in enumerate(ROLES[1:], 1):
+        if shift > 0:
+            scores[shift:] += rows[:-shift, ..., role, :]
+        else:
+            scores[:shift] += rows[-shift:, ..., role, :]
+    return scores
+
+
+def _by_role(d_scores: np.ndarray) -> np.ndarray:
+    """Gradients for what every token adds by role, from those of the scores."""
+    rows = np.zeros((*d_scores.shape[:-1], len(ROLES), 3), d_scores.dtype)
+    rows[..., 0, :] = d_scores
+    for role, shift in enumerate(ROLES[1:], 1):
+        if shift > 0:
+            rows[:-shift, ..., role, :] = d_scores[shift:]
+        else:
+            rows[-shift:, ..., role, :] = d_scores[:shift]
+    return rows
+
+
 class _Tokens(dict):
     """Numbers tokens, and keeps what each adds to its own scores and to those of its neighbours, by role."""
 
     def __init__(self, weights: np.ndarray):
         super().__init__()
-        self.by_slot = np.ascontiguousarray(weights.reshape(len(ROLES), FEATURES, 3).transpose(1, 0, 2))
+        self.by_slot = weights
         self.rows = np.zeros((1024, len(ROLES), 3), np.float32)
         self.of_form: dict[tuple[str, int], np.ndarray] = {}
 
@@ -130,21 +153,14 @@ class _Tokens(dict):
 
 
 class SecretTagger:
-    """Scores tokens by summed feature weights and decodes lines by Viterbi."""
+    """Scores tokens by summed feature weights (feature, role, tag) and decodes lines by Viterbi."""
 
     def __init__(self, weights: np.ndarray, moves: np.ndarray):
         self.weights, self.moves, self.known = weights, moves, _Tokens(weights)
 
     def line_scores(self, tokens: list[str], file_scores: np.ndarray) -> np.ndarray:
         numbers = np.fromiter(map(self.known.__getitem__, tokens), np.int64, len(tokens))
-        rows = self.known.rows[numbers]
-        scores = rows[:, 0] + file_scores
-        for number, shift in enumerate(ROLES[1:], 1):
-            if shift > 0:
-                scores[shift:] += rows[:-shift, number]
-            else:
-                scores[:shift] += rows[-shift:, number]
-        return scores
+        return _with_neighbours(self.known.rows[numbers]) + file_scores
 
     def _long_line_tags(self, line: str, file_scores: np.ndarray) -> np.ndarray:
         """The tags of a line of many tokens, of which only the places are held."""
@@ -169,7 +185,7 @@ class SecretTagger:
             file_scores = None
             for at, line in candidate_lines(text):
                 if file_scores is None:
-                    file_scores = self.weights[list(map(_slot, _describe_file(text)))].sum(axis=0)
+                    file_scores = self.weights[list(map(_slot, _describe_file(text))), 0].sum(axis=0)
                 if len(line) > LONG:
                     out[i] += _tag_spans(self._long_line_tags(line, file_scores), line, at)
                 else:
@@ -217,8 +233,7 @@ def train_tagger(texts: list[str]) -> SecretTagger | None:
     Lines with a secret make up half of those it learns from at most, so that
     ordinary words are seen often enough.
     """
-    features, tags = [], []
-    width, size = len(ROLES) * 5 + 3, len(ROLES) * FEATURES
+    features, of_file, tags = [], [], []
     for text in texts:
         secret = [(inner, span[2]) for span, inner in pattern_matches(text)]
         shared = list(map(_slot, _describe_file(text)))
@@ -227,35 +242,40 @@ def train_tagger(texts: list[str]) -> SecretTagger | None:
             starts = [s[0] - at for s in secret if at <= s[0] < at + len(line)]
             first = sum(t.end() <= starts[0] for t in tokens) if starts else 0
             tokens = tokens[max(0, first - TRAIN_TOKENS // 2):][:TRAIN_TOKENS]
-            slots = [list(map(_slot, [*_describe_form(*_form(t)), _word(t)])) for t in (t.group() for t in tokens)]
-            rows = np.full((TRAIN_TOKENS, width), size, np.int64)  # the slot after the last is empty
+            rows = np.full((TRAIN_TOKENS, 5), FEATURES, np.int64)  # the slot after the last is empty
             labels, before = np.full(TRAIN_TOKENS, -1), None
             for k, token in enumerate(tokens):
-                own = [role * FEATURES + slot for role, shift in enumerate(ROLES) if 0 <= k - shift < len(slots) for slot in slots[k - shift]]
-                rows[k, :len(own) + 3] = own + shared
+                rows[k] = list(map(_slot, [*_describe_form(*_form(token.group())), _word(token.group())]))
                 inside = next((s for s in secret if s[0] <= at + token.start() < s[1]), None)
                 labels[k] = _OUTSIDE if inside is None else _INSIDE if inside == before else _BEGIN
                 before = inside
             features.append(rows)
+            of_file.append(shared)
             tags.append(labels)
     if not features:
         return None
     order = np.random.default_rng(0).permutation(len(features))
     secret = np.array([(t > _OUTSIDE).any() for t in tags])[order]
     chosen = np.r_[order[secret][:TRAIN_LINES // 2], order[~secret]][:TRAIN_LINES]
-    rows, labels = np.stack(features)[chosen].transpose(1, 0, 2), np.stack(tags)[chosen].T
-    params = {"weights": np.zeros((size + 1, 3), np.float32), "moves": np.zeros((3, 3), np.float32)}
+    slots = np.ascontiguousarray(np.stack(features)[chosen].transpose(2, 1, 0))
+    shared, labels = np.array(of_file)[chosen].T, np.stack(tags)[chosen].T
+    params = {"weights": np.zeros((FEATURES + 1, len(ROLES), 3), np.float32), "moves": np.zeros((3, 3), np.float32)}
     params["moves"][_OUTSIDE, _INSIDE] = _NEVER
     adam = Adam(params, 0.1)
     for _ in range(EPOCHS):
-        scores = params["weights"][rows].sum(axis=2)
+        weights = params["weights"]
+        scores = _with_neighbours(sum(weights[own] for own in slots)) + sum(weights[own, 0] for own in shared)
         _, d_scores, d_moves = gradients(scores, params["moves"], np.maximum(labels, 0), labels >= 0)
-        d_weights = np.stack([np.bincount(rows.ravel(), np.repeat(d_scores[:, :, t].ravel(), width), size + 1)
-                              for t in range(3)], axis=1).astype(np.float32)
-        d_weights += 1e-4 * params["weights"]
-        d_weights[size] = 0
+        d_weights = 1e-4 * weights
+        by_role, by_file = _by_role(d_scores), d_scores.sum(axis=0)
+        for role, tag in np.ndindex(weights.shape[1:]):
+            added = by_role[..., role, tag].ravel()
+            d_weights[:, role, tag] += sum(np.bincount(own.ravel(), added, FEATURES + 1) for own in slots)
+        for tag in range(3):
+            d_weights[:, 0, tag] += sum(np.bincount(own, by_file[:, tag], FEATURES + 1) for own in shared)
+        d_weights[FEATURES] = 0
         adam.step({"weights": d_weights, "moves": d_moves.astype(np.float32)})
-    return SecretTagger(params["weights"][:size], params["moves"])
+    return SecretTagger(params["weights"][:FEATURES], params["moves"])
 
 
 def training_texts(docs: DataFrame, id_col: str, text_col: str) -> list[str]:
