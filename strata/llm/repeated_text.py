@@ -32,10 +32,10 @@ SHORTEST_PASSAGE = 240
 
 _GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256, dtype=np.uint16)
 _LAST = (1 << 63) - 1
-_PLACES = 10 ** 12  # more than the bytes of any text, so that id and start make one number
-_RUNS_SQL = "array<struct<start: long, end: long, first: decimal(38,0), last: decimal(38,0), first_ids: array<long>>>"
-_RUNS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "first": pa.decimal128(38, 0), "last": pa.decimal128(38, 0),
-                            "first_ids": pa.list_(pa.int64())}))
+#: A run, with where the text of its first byte and of its last one occurs first.
+_RUN_PLACES = ("start", "end", "first_id", "first_at", "last_id", "last_at")
+_RUNS_SQL = f"array<struct<{', '.join(f'{name}: long' for name in _RUN_PLACES)}, first_ids: array<long>>>"
+_RUNS = pa.list_(pa.struct({**dict.fromkeys(_RUN_PLACES, pa.int64()), "first_ids": pa.list_(pa.int64())}))
 
 
 def chunk_ends(data: bytes) -> list[int]:
@@ -54,35 +54,42 @@ def chunk_ends(data: bytes) -> list[int]:
 
 
 def chunks(rows: DataFrame) -> DataFrame:
-    """(digest, row_key, doc_id, start, end) of every chunk of ``rows`` (row_key, doc_id, text)."""
+    """(digest, row_key, doc_id, start, end, earliest) of every chunk of ``rows`` (row_key, doc_id, text).
+
+    ``earliest`` is where the same text first makes a chunk with that digest.
+    """
     def fn(batch: pa.RecordBatch) -> pa.RecordBatch:
-        digests, starts, ends, counts = [], [], [], []
+        digests, starts, ends, earliest, counts = [], [], [], [], []
         for text in batch.column(2):
             data = (text.as_py() or "").encode("utf-8", "surrogatepass")
             own = chunk_ends(data) if data else []
             begins = [0, *own[:-1]] if own else []
-            digests += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(begins, own)]
+            found = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(begins, own)]
+            seen: dict[int, int] = {}
+            earliest += map(seen.setdefault, found, begins)
+            digests += found
             starts += begins
             ends += own
             counts.append(len(own))
         of_row = pa.array(np.repeat(np.arange(len(counts)), counts))
         return pa.RecordBatch.from_arrays(
             [pa.array(np.array(digests, np.uint64).view(np.int64)), batch.column(0).take(of_row), batch.column(1).take(of_row),
-             pa.array(starts, pa.int64()), pa.array(ends, pa.int64())], ["digest", "row_key", "doc_id", "start", "end"])
+             *(pa.array(places, pa.int64()) for places in (starts, ends, earliest))],
+            ["digest", "row_key", "doc_id", "start", "end", "earliest"])
 
-    return map_batches(rows, fn, "digest long, row_key long, doc_id long, start long, end long")
+    return map_batches(rows, fn, "digest long, row_key long, doc_id long, start long, end long, earliest long")
 
 
 def _runs(found: list[dict]) -> list[dict]:
     """Runs of adjacent repeated chunks, with where the text of their ends occurs first."""
     runs: list[dict] = []
     for chunk in sorted(found, key=lambda c: (c["start"], c["end"])):
-        ends = {"end": chunk["end"], "last": chunk["first"] + chunk["end"] - chunk["start"]}
+        ends = {"end": chunk["end"], "last_id": chunk["first_id"], "last_at": chunk["first_at"] + chunk["end"] - chunk["start"]}
         if runs and chunk["start"] <= runs[-1]["end"]:
             runs[-1] |= ends
             runs[-1]["first_ids"].add(chunk["first_id"])
         else:
-            runs.append({"start": chunk["start"], "first": chunk["first"], "first_ids": {chunk["first_id"]}, **ends})
+            runs.append({**{name: chunk[name] for name in ("start", "first_id", "first_at")}, "first_ids": {chunk["first_id"]}, **ends})
     return [run | {"first_ids": sorted(run["first_ids"])} for run in runs if run["end"] - run["start"] >= SHORTEST_RUN]
 
 
@@ -108,20 +115,20 @@ def _passages(data: bytes, runs: list[dict]) -> Iterator[tuple[int, int, set[int
 
 
 def _surroundings(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """(place, before, after): the text on both sides of each of ``places`` (place, doc_id, at)."""
-    asked = places.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("place", "at")).alias("asked"))
+    """(doc_id, at, before, after): the text on both sides of each of ``places`` (doc_id, at)."""
+    asked = places.distinct().groupBy("doc_id").agg(F.collect_list("at").alias("asked"))
 
     def fn(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
-        for text, asked_places in zip(batch.column(0), batch.column(1)):
+        for doc_id, text, places_in_text in zip(*batch.columns):
             data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-            out += [(p["place"], data[max(0, p["at"] - REACH):p["at"]], data[p["at"]:p["at"] + REACH]) for p in asked_places.as_py()]
-        place, before, after = zip(*out) if out else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(place, pa.decimal128(38, 0)), pa.array(before, pa.binary()), pa.array(after, pa.binary())],
-                                          ["place", "before", "after"])
+            out += [(doc_id.as_py(), at, data[max(0, at - REACH):at], data[at:at + REACH]) for at in places_in_text.as_py()]
+        columns = zip(*out) if out else ((),) * 4
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["doc_id", "at", "before", "after"])
 
-    found = map_batches(rows.join(asked, "doc_id").select("text", "asked"), fn, "place decimal(38,0), before binary, after binary")
-    return found.groupBy("place").agg(F.min("before").alias("before"), F.min("after").alias("after"))
+    found = map_batches(rows.join(asked, "doc_id").select("doc_id", "text", "asked"), fn, "doc_id long, at long, before binary, after binary")
+    return found.groupBy("doc_id", "at").agg(F.min("before").alias("before"), F.min("after").alias("after"))
 
 
 def _cut(data: bytes, start: int, end: int) -> tuple[int, int]:
@@ -145,12 +152,12 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     rows = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).cast("string").alias("text"))
-    place = (F.coalesce("doc_id", F.lit(_LAST)).cast("decimal(20,0)") * F.lit(_PLACES).cast("decimal(13,0)") + F.col("start")).cast("decimal(38,0)")
-    first = chunks(rows).groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    first = stored(first.where("first < last").select("digest", "first"), "repeated_text")
-    later = chunks(rows).join(first, "digest").where(place > F.col("first"))
-    first_id = F.expr(f"(first - pmod(first, {_PLACES})) div {_PLACES}").alias("first_id")
-    by_row = later.select("row_key", F.struct("start", "end", "first", first_id).alias("chunk")).distinct()
+    numbered = chunks(rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(_LAST))))
+    first = numbered.groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.min_by("earliest", "doc_id").alias("first_at"), F.count("*").alias("n"))
+    first = stored(first.where("n > 1").drop("n"), "repeated_text")
+    later = numbered.join(first, "digest").where("doc_id > first_id or start <> first_at")
+    by_row = later.select("row_key", F.struct("start", "end", "first_id", "first_at").alias("chunk")).distinct()
 
     def join_chunks(batch: pa.RecordBatch) -> pa.RecordBatch:
         runs = [_runs(found) for found in batch.column(1).to_pylist()]
@@ -158,11 +165,11 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     runs = map_batches(by_row.groupBy("row_key").agg(F.collect_list("chunk")), join_chunks, f"row_key long, runs {_RUNS_SQL}")
     runs = stored(runs.select("row_key", F.inline("runs")), "repeated_text")
-    places = runs.select(F.explode(F.array("first", "last")).alias("place")).select(
-        "place", F.expr(f"(place - pmod(place, {_PLACES})) div {_PLACES}").alias("doc_id"), F.expr(f"pmod(place, {_PLACES})").cast("long").alias("at"))
-    around = stored(_surroundings(rows, places), "repeated_text")
-    runs = runs.join(around.select(F.col("place").alias("first"), "before"), "first", "left").join(
-        around.select(F.col("place").alias("last"), "after"), "last", "left")
+    ends = [F.struct(F.col(f"{end}_id").alias("doc_id"), F.col(f"{end}_at").alias("at")) for end in ("first", "last")]
+    around = stored(_surroundings(rows, runs.select(F.inline(F.array(*ends)))), "repeated_text")
+    for end, side in (("first", "before"), ("last", "after")):
+        beside = around.select(F.col("doc_id").alias(f"{end}_id"), F.col("at").alias(f"{end}_at"), side)
+        runs = runs.join(beside, [f"{end}_id", f"{end}_at"], "left")
     found = runs.groupBy("row_key").agg(F.collect_list(F.struct("start", "end", "first_ids", "before", "after")).alias("found"))
 
     def fn(batch: pa.RecordBatch) -> pa.RecordBatch:
