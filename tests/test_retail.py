@@ -1,12 +1,13 @@
-"""The two-run versioned fact against a brute-force build of both runs in DuckDB."""
+"""The two-run versioned fact, and the star schema's data tests, against builds in DuckDB."""
 
-import os
+from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pytest
 
 from strata.plans import retail
-from tests.helpers import norm_rows
+from tests.helpers import duckdb_rows, norm_rows
 
 FACT_SQL = (Path(retail.__file__).parent / "retail_weekly_fact.sql").read_text()
 RAW = ("dept_sales_raw", "store_info_raw", "store_features_raw")
@@ -44,3 +45,37 @@ def test_rerun_closes_changed_versions(spark, tiny):
     assert norm_rows(got.collect()) == norm_rows([tuple(r[c] for c in cols) for r in expected])
     opens = got.where("vrsn_end_date IS NULL").groupBy("date_id", "store_id", "dept_id").count()
     assert opens.where("count <> 1").count() == 0
+
+
+def _failures(folder):
+    """The gold and silver tests' failures, counted in plain Python over tables that DuckDB builds."""
+    tables = {}
+    for name in ("dept_sales_silver", "retail_date_dim", "retail_store_dim", "retail_weekly_fact"):
+        cols, rows = duckdb_rows((Path(retail.__file__).parent / f"{name}.sql").read_text(), folder)
+        tables[name] = [dict(zip(cols, r)) for r in rows]
+
+    def nulls(table, column):
+        return sum(row[column] is None for row in tables[table])
+
+    def repeated(table, *columns):
+        keys = Counter(tuple(row[c] for c in columns) for row in tables[table])
+        return sum(n > 1 for n in keys.values())
+
+    silver = {f"sales_{c}_not_null": nulls("dept_sales_silver", c) for c in ("store_id", "department_id", "report_date")}
+    gold = {"date_dim_date_id_not_null": nulls("retail_date_dim", "date_id"),
+            **{f"store_dim_{c}_not_null": nulls("retail_store_dim", c) for c in ("store_id", "dept_id", "insert_date", "update_date")},
+            "store_dim_store_dept_unique": repeated("retail_store_dim", "store_id", "dept_id"),
+            **{f"fact_{c}_not_null": nulls("retail_weekly_fact", c) for c in ("date_id", "store_id", "dept_id")},
+            "fact_version_unique": repeated("retail_weekly_fact", "date_id", "store_id", "dept_id", "vrsn_start_date")}
+    return silver, gold
+
+
+@pytest.mark.parametrize("rows", ["tiny", "odd"])
+def test_reports_of_the_star_build(spark, request, rows):
+    folder = request.getfixturevalue(rows)
+    silver, gold = _failures(folder)
+    assert any({**silver, **gold}.values()) == (rows == "odd")
+    for job, expected in ((retail.retail_gold_checks, gold), (retail.retail_star_build, {**silver, **gold})):
+        got = job(spark, folder).collect()
+        assert len(got) == len(expected) and {r["test_name"]: r["failures"] for r in got} == expected
+        assert all((r["status"] == "pass") == (r["failures"] == 0) for r in got)
