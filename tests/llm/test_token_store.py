@@ -33,3 +33,15 @@ def test_stored_ids_match_the_library(spark, docs, no_docs, tmp_path, monkeypatc
     assert read_documents(spark, path, []).count() == 0
     write_token_store(no_docs, str(tmp_path / "none"), vocabulary)
     assert read_documents(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_names_of_special_tokens_are_ordinary_text(spark, tmp_path):
+    text = "before <|endoftext|> and <|startoftext|><|endoftext|>after"
+    with open(vocabulary_file(), encoding="utf-8") as file:
+        write_token_store(spark.createDataFrame([(1, text)], "doc_id long, text string"), str(tmp_path / "store"), file.read())
+    plain = Tokenizer.from_file(vocabulary_file())
+    special = {plain.token_to_id("<|startoftext|>"), plain.token_to_id("<|endoftext|>")}
+    assert special & set(plain.encode(text, add_special_tokens=False).ids)
+    plain.encode_special_tokens = True
+    got = read_documents(spark, str(tmp_path / "store")).first()["token_ids"]
+    assert got == plain.encode(text, add_special_tokens=False).ids + [1] and not special & set(got)

@@ -34,3 +34,10 @@ def test_odd_vectors_and_ties(spark):
     assert got == plain_nearest(rows, [rows[0], rows[4]], 3)
     none = usable_vectors(spark.createDataFrame([], VECTORS), "vec_id", "embedding")
     assert nearest(none, none, 3).count() == 0 == nearest(vectors, none, 3).count()
+
+
+def test_rows_that_repeat_an_id(spark):
+    rows = [(0, [1.0, 0.0]), (1, [3.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 1.0])]
+    vectors = usable_vectors(spark.createDataFrame([(*r, "own") for r in rows], VECTORS), "vec_id", "embedding")
+    got = nearest(vectors, vectors.where("vec_id = 0"), 3).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(1, 3.0), (1, 2.0), (2, 1.0)]
