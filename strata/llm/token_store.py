@@ -12,8 +12,9 @@ lookup to the right shard.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from strata.llm.tables import collection_off, read_table
 from strata.session import run_folder
@@ -31,10 +33,9 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 #: Ids after which a shard is closed; a longer document has a shard of its own.
 SHARD_IDS = 1 << 18
-#: Distinct words a worker remembers before it starts anew; this bounds its memory, not its input.
+#: Distinct words and pieces a worker remembers before it starts anew; this bounds its memory, not its input.
 WORDS_KEPT = 600_000
 KEYS_PER_BUCKET = 2
-SHIFTS_AT_ONCE = 64
 
 SHARD = T.StructType([
     T.StructField("part", T.IntegerType()),         # task that wrote the shard, in key order
@@ -87,23 +88,20 @@ class PerfectHash:
         bucket, base, step = table._parts(keys)
         order = np.argsort(bucket, kind="stable")
         members = np.split(order, np.cumsum(np.bincount(bucket, minlength=len(table.displacements)))[:-1])
-        taken = np.zeros(size, dtype=bool)
-        free = None
+        places, taken, free = list(zip(base.tolist(), step.tolist())), set(), None
         for b in sorted(range(len(members)), key=lambda b: -len(members[b])):
-            own = members[b]
+            own = [places[i] for i in members[b].tolist()]
             if len(own) == 1:
-                free = iter(np.flatnonzero(~taken).tolist()) if free is None else free
+                free = iter([slot for slot in range(size) if slot not in taken]) if free is None else free
                 table.displacements[b] = -1 - next(free)
                 continue
             if not len(own):
                 break
-            for start in range(0, 16 * size, SHIFTS_AT_ONCE):
-                shifts = np.arange(start, start + SHIFTS_AT_ONCE)[:, None]
-                slots = np.sort((base[own] + shifts * step[own]) % size, axis=1)
-                fits = ~taken[slots].any(axis=1) & (slots[:, 1:] != slots[:, :-1]).all(axis=1)
-                if fits.any():
-                    taken[slots[fits.argmax()]] = True
-                    table.displacements[b] = start + fits.argmax()
+            for shift in range(size):  # larger ones repeat these
+                slots = {(first + shift * by) % size for first, by in own}
+                if len(slots) == len(own) and taken.isdisjoint(slots):
+                    taken |= slots
+                    table.displacements[b] = shift
                     break
             else:
                 return None
@@ -129,6 +127,8 @@ def _fingerprint(keys: np.ndarray) -> np.ndarray:
 
 def _hash_keys(ids: list[int | None]) -> np.ndarray:
     """One distinct key per row: the id itself, and for null or repeated ids also the copy's number."""
+    if None not in (distinct := set(ids)) and len(distinct) == len(ids):
+        return np.array(ids, np.int64).astype(np.uint64)
     keys, copies = np.empty(len(ids), np.uint64), {}
     for i, value in enumerate(ids):
         copy = copies[value] = copies.get(value, -1) + 1
@@ -139,21 +139,37 @@ def _hash_keys(ids: list[int | None]) -> np.ndarray:
 
 # Encoding -------------------------------------------------------------------
 
+#: Western European text: characters that normalising keeps, but for their case.
+_plain = re.compile(r"[\n -~À-ÖØ-öø-ÿ]*").fullmatch
+_letters = re.compile(r"[a-zß-öø-ÿ]+").fullmatch
+#: The pieces into which the vocabulary splits such text once it is in lower case.
+_pieces = re.compile(r"[a-zß-öø-ÿ]+|'(?:[stmd]|re|ve|ll)|[0-9]|[!-/:-@\[-`{-~]+").findall
+
+
 class WordIds(dict):
-    """The raw ids of words between spaces and line breaks, each encoded when first met.
+    """The raw ids of words and of their pieces, each encoded when first met.
 
-    The vocabulary drops white space and never joins words, so a text's ids are
-    those of its words end to end.
+    The vocabulary lower-cases text, drops white space and encodes each run of
+    letters, digit and run of other signs for itself, so a text's ids are those
+    of its pieces end to end. Few pieces are new, however their words are
+    capitalised and punctuated. Texts with characters that normalising may
+    change are taken word by word.
     """
 
     def __init__(self, vocabulary: str, dtype: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model = self.tokenizer.model  # each access to the property makes a new object
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = str.maketrans({c: spell(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
         self.dtype = dtype
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():  # nothing to normalise or split
-            ids = [t.id for t in self.tokenizer.model.tokenize(word.lower())]
+        if _letters(word):  # nothing to normalise or split
+            ids = [t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.spelling))]
+        elif _plain(word) and (pieces := _pieces(word.lower())) != [word]:
+            self[word] = raw = b"".join(map(self.__getitem__, pieces))
+            return raw
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         self[word] = raw = np.array(ids, self.dtype).tobytes()
@@ -162,7 +178,8 @@ class WordIds(dict):
     def encode(self, text: str) -> bytes:
         if len(self) > WORDS_KEPT:
             self.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        words = _pieces(text.lower()) if _plain(text) else text.replace("\n", " ").split(" ")
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -191,8 +208,8 @@ def write_token_store(docs: DataFrame, path: str, vocabulary: str, end_id: int =
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every row's whole text, append ``end_id``, and write the ids in ascending key order.
 
-    ``vocabulary`` is the content of a tokenizer file whose words never join
-    across white space. Null texts count as empty. Rows with a null id come
+    ``vocabulary`` is the content of a tokenizer file that treats text as
+    ``word_bpe_49k.json`` does (see ``WordIds``). Null texts count as empty. Rows with a null id come
     first; rows that repeat an id are stored one after the other.
     """
     width = 2 if Tokenizer.from_str(vocabulary).get_vocab_size() <= 1 << 16 else 4
@@ -226,6 +243,9 @@ def _arrow_type(kind: T.DataType) -> pa.DataType:
 
 # Reading --------------------------------------------------------------------
 
+DOCUMENT = "doc_id long, part int, part_start long, token_ids array<int>"
+
+
 class Shard:
     """One shard, opened for lookups."""
 
@@ -242,11 +262,14 @@ class Shard:
         return self.fingerprints[slots] == _fingerprint(keys), self.starts[slots], self.sizes[slots]
 
 
-def read_documents(spark: SparkSession, path: str, ids: list[int] | None = None) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, ids: list[int] | None = None,
+                   each: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, schema: str = DOCUMENT) -> DataFrame:
     """(doc_id, part, part_start, token_ids) of the stored documents, found through the index.
 
     With ``ids``, a stated set of keys, only shards whose key range holds one
     of them are read; of a repeated id, the first copy in each shard is returned.
+    ``each`` turns every batch of documents into one of ``schema`` where it is
+    read, which spares moving token ids that only a summary needs.
     """
     shards = spark.read.schema(SHARD).parquet(path)
     if ids is not None:
@@ -263,13 +286,14 @@ def read_documents(spark: SparkSession, path: str, ids: list[int] | None = None)
                 at = np.flatnonzero(found)
                 tokens = [shard.payload[starts[i]:starts[i] + sizes[i]].astype(np.int32) for i in at]
                 ends = np.cumsum([0, *map(len, tokens)])
-                yield pa.RecordBatch.from_arrays([
+                found_documents = pa.RecordBatch.from_arrays([
                     pa.array([wanted[i] for i in at], pa.int64()), pa.array([record["part"]] * len(at), pa.int32()),
                     pa.array(record["part_start"] + starts[at], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *tokens]))),
                 ], ["doc_id", "part", "part_start", "token_ids"])
+                yield found_documents if each is None else each(found_documents)
 
-    return shards.mapInArrow(fn, "doc_id long, part int, part_start long, token_ids array<int>")
+    return shards.mapInArrow(fn, schema)
 
 
 def part_offsets(spark: SparkSession, path: str) -> DataFrame:
@@ -291,13 +315,13 @@ def document_token_store(spark: SparkSession, folder: str) -> DataFrame:
     with open(vocabulary_file(), encoding="utf-8") as f:
         write_token_store(read_table(spark, folder, "documents"), path, f.read())
 
-    def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([len(ids) for ids in batch.column(3)], pa.int64()),
-                                              pa.array(sums, pa.int64())],
-                                             ["doc_id", "part", "part_start", "n_tokens", "ids_crc32"])
+    def summary(batch: pa.RecordBatch) -> pa.RecordBatch:
+        documents = [ids.values.to_numpy() for ids in batch.column(3)]
+        return pa.RecordBatch.from_arrays([
+            *batch.columns[:3], pa.array(map(len, documents), pa.int64()),
+            pa.array([zlib.crc32(ids.astype("<u4").tobytes()) for ids in documents], pa.int64()),
+        ], ["doc_id", "part", "part_start", "n_tokens", "ids_crc32"])
 
-    read = read_documents(spark, path).mapInArrow(fn, "doc_id long, part int, part_start long, n_tokens long, ids_crc32 long")
+    read = read_documents(spark, path, each=summary, schema="doc_id long, part int, part_start long, n_tokens long, ids_crc32 long")
     return read.join(part_offsets(spark, path), "part").select(
         "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids_crc32")

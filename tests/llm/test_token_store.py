@@ -1,8 +1,12 @@
+import random
+
 import numpy as np
 from tokenizers import Tokenizer
 
 from strata.llm import token_store
-from strata.llm.token_store import PerfectHash, part_offsets, read_documents, vocabulary_file, write_token_store
+from strata.llm.token_store import (
+    PerfectHash, WordIds, part_offsets, read_documents, vocabulary_file, write_token_store,
+)
 
 
 def test_hash_is_minimal_and_perfect():
@@ -45,3 +49,24 @@ def test_names_of_special_tokens_are_ordinary_text(spark, tmp_path):
     plain.encode_special_tokens = True
     got = read_documents(spark, str(tmp_path / "store")).first()["token_ids"]
     assert got == plain.encode(text, add_special_tokens=False).ids + [1] and not special & set(got)
+
+
+def test_a_piece_is_encoded_once_however_it_is_written():
+    with open(vocabulary_file(), encoding="utf-8") as file:
+        words = WordIds(file.read(), "<u2")
+    words.encode("Kémi, KÉMI.\n(kémi) kémi's kémi")
+    assert set(words) == {"kémi", ",", ".", "(", ")", "'s"}
+
+
+def test_pieces_have_the_ids_of_the_whole_text():
+    with open(vocabulary_file(), encoding="utf-8") as file:
+        vocabulary = file.read()
+    words, whole = WordIds(vocabulary, "<u2"), Tokenizer.from_str(vocabulary)
+    whole.encode_special_tokens = True
+    latin = [chr(c) for c in range(0x100)]
+    signs = ["'s", "'S", "'Re", "'ll", "''", "e\u0301", "\u0301", "\u0338", "Σ", "İ", "K", "—", "’", "½", "\u2028", "\u3000", "Ж", "中", "\U0001f389", "<|endoftext|>"]
+    draw = random.Random(3)
+    texts = [a + c + b for c in latin + signs for a, b in (("", ""), ("a", "b"), ("É", "'t"), ("1", "."), (" ", " "))]
+    texts += ["".join(draw.choices(pool, k=40)) for pool in (latin, latin[32:127], latin[32:127] + latin[0xC0:], latin + signs) for _ in range(500)]
+    for text in texts:
+        assert np.frombuffer(words.encode(text), "<u2").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
