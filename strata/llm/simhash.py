@@ -9,7 +9,9 @@ Linked pairs are found by deletion-variant signatures. With 64 bits cut into
 ``max_bits // 2 + 1`` segments, two linked fingerprints differ by at most one
 bit in some segment. So each fingerprint is indexed under every segment with
 each single bit of it blanked; equality joins on these signatures meet every
-linked pair, and the bit distance verifies it.
+linked pair, and the bit distance verifies it. For an even ``max_bits``, two
+differing bits in every other segment leave none for the last, so the last
+segment is indexed once, as it is.
 """
 
 from __future__ import annotations
@@ -62,11 +64,18 @@ def _row_key(id_col: str, text_col: str) -> tuple[Column, Column]:
     return F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(F.col(text_col).cast("string")).alias("text_key")
 
 
-def segment_masks(max_bits: int) -> list[int]:
-    """Masks of the segments of which one differs by at most one bit, as signed integers."""
-    count = max_bits // 2 + 1
-    edges = [BITS * i // count for i in range(count + 1)]
-    return [_signed(((1 << hi) - 1) ^ ((1 << lo) - 1)) for lo, hi in zip(edges, edges[1:])]
+def signature_masks(max_bits: int) -> list[int]:
+    """The bits each signature keeps, as signed integers; linked fingerprints agree on those of at least one.
+
+    A segment with single bits blanked has many signatures by which strangers
+    can meet, so it is wider than one kept whole.
+    """
+    count, last_whole = max_bits // 2 + 1, max_bits % 2 == 0
+    edges = [4 * BITS * i // (4 * count - last_whole) for i in range(count)] + [BITS]
+    segments = [((1 << hi) - 1) ^ ((1 << lo) - 1) for lo, hi in zip(edges, edges[1:])]
+    whole = [segments.pop()] if last_whole else []
+    blanked = [segment ^ 1 << bit for segment in segments for bit in range(BITS) if segment >> bit & 1]
+    return [_signed(mask) for mask in blanked + whole]
 
 
 def _signed(value: int) -> int:
@@ -74,15 +83,14 @@ def _signed(value: int) -> int:
 
 
 def signatures(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """(bits, copies, slot, rest): the segment around each bit of each fingerprint, with that bit blanked.
+    """(bits, rest, slot, copies): what each signature, numbered by ``slot``, keeps of each fingerprint.
 
-    Fingerprints equal in a segment share the rows of all its bits, so whole
-    segments need no rows of their own.
+    Fingerprints equal in a segment share the rows of all its bits, so a segment
+    with bits blanked needs no further row as a whole.
     """
-    of_bit = [next(m for m in segment_masks(max_bits) if m & _signed(1 << bit)) for bit in range(BITS)]
-    slots = distinct.select("bits", "copies", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))).alias("slot"))
-    mask = F.element_at(F.array(*map(F.lit, of_bit)), F.col("slot") + 1)
-    return slots.withColumn("rest", F.col("bits").bitwiseAND(mask).bitwiseAND(F.bitwise_not(F.expr("shiftleft(1L, slot)"))))
+    masks = F.array(*map(F.lit, signature_masks(max_bits)))
+    return distinct.select("bits", "copies", F.posexplode(masks).alias("slot", "mask")).select(
+        "bits", F.col("bits").bitwiseAND(F.col("mask")).alias("rest"), "slot", "copies")
 
 
 def _near(a: str, b: str, max_bits: int) -> Column:
@@ -105,7 +113,8 @@ def fingerprint_groups(distinct: DataFrame, max_bits: int) -> DataFrame:
                                          F.max("bits").alias("last"), F.count("*").alias("n"))
     # two strangers that meet by chance need no further look
     leaders = leaders.where((F.col("n") > 2) | (F.col("n") == 2) & _near("least", "last", max_bits)).drop("last", "n")
-    shared = stored(signed.join(leaders, place).drop("copies"), "simhash")
+    # keeps all columns, so that the join reads the shuffle from which the leaders were taken
+    shared = stored(signed.join(leaders, place), "simhash")
     linked = shared.groupBy("bits").agg(*(F.min(F.when(_near("bits", c, max_bits) & (F.col("bits") != F.col(c)), F.col(c))).alias(c)
                                           for c in ("common", "least")))
     to_leaders = linked.select("bits", F.explode(F.array("common", "least")).alias("leader")).where("leader is not null")

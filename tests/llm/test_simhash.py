@@ -4,7 +4,8 @@ import numpy as np
 import xxhash
 
 from strata.llm.graph import component_labels
-from strata.llm.simhash import fingerprint_groups, near_duplicate_groups, one_per_group, text_fingerprint
+from strata.llm.simhash import fingerprint_groups, near_duplicate_groups, one_per_group, signature_masks, text_fingerprint
+from strata.llm.tables import stored
 
 
 def plain_fingerprint(text):
@@ -73,6 +74,29 @@ def test_every_close_pair_is_linked(spark):
         assert (found[0] == found[1]) == (flip.bit_count() <= 4)
 
 
+def test_linked_fingerprints_agree_on_a_signature():
+    draw = random.Random(5)
+    for max_bits in range(10):
+        masks = signature_masks(max_bits)
+        for _ in range(500):
+            flips = sum(1 << b for b in draw.sample(range(64), max_bits))
+            assert any(not flips & mask for mask in masks)
+    assert len(signature_masks(4)) == 47
+
+
+def test_signatures_are_shuffled_once(spark, monkeypatch):
+    plans = []
+
+    def run_first(df, job):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, job)
+
+    monkeypatch.setattr("strata.llm.simhash.stored", run_first)
+    fingerprint_groups(spark.range(1000).selectExpr("xxhash64(id) bits", "1L copies"), 4).collect()
+    assert "ReusedExchange" in plans[0]
+
+
 def test_large_groups_match_all_pairs_with_few_edges(spark, monkeypatch):
     draw = random.Random(3)
     values = {draw.getrandbits(64) for _ in range(300)}
