product_current: shuffle the catalog once, by product

Symptom: Listing the current products wrote and read 94 MB of shuffle for a 0.02 GB catalog.
Evidence: The full lines were shuffled twice: by extract and product to find the last line of each (42 MB), then by product to compare extracts (51 MB).
Fix: The history shuffles by product alone, which serves both steps and saves two sorts. So that an id repeated very often, or missing, doesn't fill one task, the 1000 most repeated are first reduced with a broadcast table that never holds more.
Effect: at 1 GB of input CPU 190 -> 195 s, shuffle 0.95 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 135 -> 68 MB; at 6 GB of input CPU 417 -> 372 s, shuffle 5.72 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.92 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 203 -> 103 MB; with hot keys, at 1 GB of input CPU 184 -> 304 s, shuffle 0.95 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.33 GB, longest task 5 -> 12 s, peak JVM execution memory of a task 135 -> 68 MB.

@@ -23,6 +23,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def drop_heavy_repeats(df: DataFrame, keys: Sequence[str], newest: str, most: int = 1000) -> DataFrame:
+    """``df`` without most rows that another of the same key, greater in ``newest``, replaces.
+
+    Use it where ``latest_per_key`` follows a shuffle by only some of the
+    ``keys``, so that a key repeated very often does not fill one task. The
+    ``most`` keys with the most rows are looked up in a broadcast table, which
+    never holds more; any other key has at most one in ``most`` of the rows.
+    """
+    sizes = df.groupBy(*keys).agg(F.max(newest).alias("_newest"), F.count("*").alias("_n")).where("_n > 1")
+    heavy = F.broadcast(top_k(sizes, [F.desc("_n")], most))
+    replaced = null_safe_equal(keys, "d", "h") & (F.col(f"d.{newest}") < F.col("h._newest"))
+    return df.alias("d").join(heavy.alias("h"), replaced, "left_anti")
+
+
 def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows of ``a`` absent from ``b``; NULLs compare equal."""
     return a.subtract(b)

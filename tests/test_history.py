@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.history import change_feed, scd2_check_apply, scd2_replay
 from strata.operators.incremental import delete_insert, merge_upsert, running_high_water
+from strata.operators.relational import drop_heavy_repeats, latest_per_key
 from strata.plans import products, retail
 
 
@@ -88,6 +89,27 @@ def _files(spark):
     return df.withColumn("source_file_name", F.concat(F.lit("products_"), F.col("loaded_at").cast("string")))
 
 
+def test_heavy_repeats_change_no_latest_row(spark):
+    """Made-up rows: two keys repeated often, one of them null, and keys with null parts or orders."""
+    rows = [("a", 1, n) for n in range(50)] + [(None, 1, n) for n in range(30)]
+    rows += [("b", 1, 1), ("b", 1, None), ("c", None, 2), ("c", None, 3), ("d", 2, None)]
+    df = spark.createDataFrame(rows, "k string, run int, n int")
+    fewer = drop_heavy_repeats(df, ["k", "run"], "n", most=2)
+    left, every = (_key_rows(latest_per_key(d, ["k", "run"], [F.desc("n")]).collect()) for d in (fewer, df))
+    assert left == every and fewer.count() == 7
+
+
+def test_missing_and_repeated_ids_have_one_history(spark):
+    """Made-up extracts in which many lines lack an id, and one id is repeated in both cases."""
+    rows = [(i, f"{i} {n} of {run}", "1", n, ts(run)) for run in (1, 2) for n in range(20) for i in ("NULL", "", "p1", "P1")]
+    files = spark.createDataFrame(rows, _files(spark).select("product_id", "product_name", "category", "source_file_row_number", "loaded_at").schema)
+    files = files.where("source_file_row_number < 19 or product_id in ('', 'P1')").withColumns(
+        {c: F.lit(None).cast("string") for c in products.ATTRIBUTES[2:]})
+    got = {(r.product_id, r.product_name, r.valid_from, r.valid_to) for r in products.history(files).collect()}
+    assert got == {(None, " 19 of 1", ts(1), ts(2)), (None, " 19 of 2", ts(2), None),
+                   ("p1", "P1 19 of 1", ts(1), ts(2)), ("p1", "P1 19 of 2", ts(2), None)}
+
+
 def test_change_feeds_equal_pairwise_diffs(spark):
     files = _files(spark)
     snaps = products.snapshots(files)
